@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldlake.operators import extract as X
 from yieldlake.operators import metrics as M
+from yieldlake.operators import normalize as N
+from yieldlake.operators import quarantine as Q
 from yieldlake.operators import summaries as S
 from yieldlake.plans import report as R
 from yieldlake.sources import tables as T
@@ -107,3 +110,75 @@ def registration_cohorts(spark: SparkSession, root: str) -> DataFrame:
 def report_sections(spark: SparkSession, root: str, as_of=None, focus=S.FOCUS_SECTORS) -> DataFrame:
     s, p, e = T.history(spark, root)
     return R.report_sections(s, p, e, T.watchlist(spark, root), as_of, focus)
+
+
+# Extraction and normalisation of captured pages -------------------------------------
+
+
+def _details(spark: SparkSession, root: str) -> DataFrame:
+    return X.parsed_details(T.captures(spark, root))
+
+
+def listing_extract(spark: SparkSession, root: str) -> DataFrame:
+    return X.listing_extract(T.captures(spark, root))
+
+
+def listing_detail_join(spark: SparkSession, root: str) -> DataFrame:
+    c = T.captures(spark, root)
+    return X.listing_detail_join(X.listing_extract(c), X.detail_availability(c))
+
+
+def attributes_extract(spark: SparkSession, root: str) -> DataFrame:
+    return X.attributes_extract(_details(spark, root))
+
+
+def profile_extract(spark: SparkSession, root: str) -> DataFrame:
+    return X.profile_extract(_details(spark, root))
+
+
+def payout_rows_extract(spark: SparkSession, root: str) -> DataFrame:
+    return X.payout_rows_extract(_details(spark, root))
+
+
+def attribute_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return N.attribute_pivot(attributes_extract(spark, root))
+
+
+def normalize_counts(spark: SparkSession, root: str) -> DataFrame:
+    return N.normalize_counts(attribute_pivot(spark, root))
+
+
+def normalize_amounts(spark: SparkSession, root: str) -> DataFrame:
+    details = _details(spark, root)
+    pivot = N.attribute_pivot(X.attributes_extract(details))
+    return N.normalize_amounts(pivot, X.profile_extract(details))
+
+
+def split_category(spark: SparkSession, root: str) -> DataFrame:
+    return N.split_category(attribute_pivot(spark, root))
+
+
+def normalize_registration(spark: SparkSession, root: str) -> DataFrame:
+    return N.normalize_registration(attribute_pivot(spark, root))
+
+
+def normalize_payout_dates(spark: SparkSession, root: str) -> DataFrame:
+    return N.normalize_payout_dates(payout_rows_extract(spark, root))
+
+
+def checked_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Listing entries of every captured run with their checked page (see quarantine)."""
+    c = T.captures(spark, root)
+    return Q.checked_entries(X.listing_extract(c), Q.checked_pages(X.parsed_details(c)))
+
+
+def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
+    return Q.quarantine_split(checked_entries(spark, root))
+
+
+def snapshot_project(spark: SparkSession, root: str) -> DataFrame:
+    return Q.snapshot_project(checked_entries(spark, root))
+
+
+def payout_explode(spark: SparkSession, root: str) -> DataFrame:
+    return Q.payout_explode(checked_entries(spark, root))

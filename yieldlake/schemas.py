@@ -125,7 +125,6 @@ PARSED_LISTING = StructType(
     [
         StructField("run_id", StringType()),
         StructField("url", StringType()),
-        StructField("page_no", LongType()),
         StructField("readable", BooleanType()),
         StructField("items", ArrayType(LISTING_ITEM)),
     ]
