@@ -16,7 +16,9 @@ from yieldlake.operators import metrics as M
 from yieldlake.operators import normalize as N
 from yieldlake.operators import quarantine as Q
 from yieldlake.operators import summaries as S
+from yieldlake.plans import ingest as I
 from yieldlake.plans import report as R
+from yieldlake.sources import store as ST
 from yieldlake.sources import tables as T
 
 
@@ -182,3 +184,64 @@ def snapshot_project(spark: SparkSession, root: str) -> DataFrame:
 
 def payout_explode(spark: SparkSession, root: str) -> DataFrame:
     return Q.payout_explode(checked_entries(spark, root))
+
+
+# Ingest and the store ----------------------------------------------------------------
+#
+# These jobs write.  Their store is a new folder under the session's checkpoint folder
+# (spark.checkpoint.dir), seeded from the tables under ``root`` where the job needs
+# the stored history; pass ``store`` to work on an existing store instead.
+
+
+def _store_with_history(spark: SparkSession, root: str, store: str | None) -> str:
+    if store is not None:
+        return store
+    store = ST.new_store(spark)
+    ST.import_history(spark, root, store)
+    return store
+
+
+def ingest_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Ingest every captured run; one outcome row per listing entry."""
+    store = store or I.empty_store(spark)
+    return I.ingest_into(spark, T.captures(spark, root), store).outcomes
+
+
+def snapshot_append(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    store = _store_with_history(spark, root, store)
+    I.ingest_into(spark, T.captures(spark, root), store)
+    return ST.read_store(spark, store)[0]
+
+
+def payout_append(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    store = _store_with_history(spark, root, store)
+    I.ingest_into(spark, T.captures(spark, root), store)
+    return ST.read_store(spark, store)[1]
+
+
+def error_append(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    store = _store_with_history(spark, root, store)
+    I.ingest_into(spark, T.captures(spark, root), store)
+    return ST.read_store(spark, store)[2]
+
+
+def history_upsert_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge the captured runs into the store, whole runs replaced; size of every run."""
+    store = _store_with_history(spark, root, store)
+    I.ingest_into(spark, T.captures(spark, root), store)
+    return I.run_sizes(*ST.read_store(spark, store))
+
+
+def ingest_resume(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Skip captured runs the store fully covers; ingest the others again, whole."""
+    store = _store_with_history(spark, root, store)
+    return I.resume_into(spark, T.captures(spark, root), store)
+
+
+def ingest_and_report(spark: SparkSession, root: str, as_of=None, focus=S.FOCUS_SECTORS,
+                      store: str | None = None) -> DataFrame:
+    """The full program: ingest the captured runs, then report over the updated history."""
+    store = _store_with_history(spark, root, store)
+    I.ingest_into(spark, T.captures(spark, root), store)
+    s, p, e = ST.read_store(spark, store)
+    return R.report_sections(s, p, e, T.watchlist(spark, root), as_of, focus)

@@ -9,12 +9,17 @@ is never shuffled.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from yieldlake import schemas
 from yieldlake.functions import html
+from yieldlake.functions.html import detail_batches, listing_batches
+
+# The page reader travels with each task, so executors need only pyarrow installed.
+cloudpickle.register_pickle_by_value(html)
 
 
 def parsed_details(captures: DataFrame) -> DataFrame:
@@ -24,7 +29,7 @@ def parsed_details(captures: DataFrame) -> DataFrame:
     )
     arrow_schema = to_arrow_schema(schemas.PARSED_DETAIL)
     parsed = pages.mapInArrow(
-        lambda it: html.detail_batches(it, arrow_schema), schemas.PARSED_DETAIL
+        lambda it: detail_batches(it, arrow_schema), schemas.PARSED_DETAIL
     )
     return parsed.dropDuplicates(["run_id", "url"])
 
@@ -38,7 +43,7 @@ def listing_pages(captures: DataFrame) -> DataFrame:
     pages = captures.where(F.col("kind") == "listing").select("run_id", "url", "html")
     arrow_schema = to_arrow_schema(schemas.PARSED_LISTING)
     parsed = pages.mapInArrow(
-        lambda it: html.listing_batches(it, arrow_schema), schemas.PARSED_LISTING
+        lambda it: listing_batches(it, arrow_schema), schemas.PARSED_LISTING
     ).dropDuplicates(["run_id", "url"])
     incomplete = F.exists("items", lambda i: i["ticker"].isNull() | i["url"].isNull())
     return parsed.select(
