@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldlake.operators import approx as A
+from yieldlake.operators import errors as E
 from yieldlake.operators import extract as X
+from yieldlake.operators import history as H
 from yieldlake.operators import metrics as M
 from yieldlake.operators import normalize as N
 from yieldlake.operators import quarantine as Q
 from yieldlake.operators import summaries as S
 from yieldlake.plans import ingest as I
 from yieldlake.plans import report as R
+from yieldlake.plans import validate as V
 from yieldlake.sources import store as ST
 from yieldlake.sources import tables as T
 
@@ -245,3 +249,115 @@ def ingest_and_report(spark: SparkSession, root: str, as_of=None, focus=S.FOCUS_
     I.ingest_into(spark, T.captures(spark, root), store)
     s, p, e = ST.read_store(spark, store)
     return R.report_sections(s, p, e, T.watchlist(spark, root), as_of, focus)
+
+
+# History across runs --------------------------------------------------------------------
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Write ``df`` as a table (new folder under the checkpoint folder unless given); read back."""
+    path = target or f"{ST.new_store(spark)}/{name}.parquet"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def payout_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Collapse repeated payout tables into one event per fund and date; written as a table."""
+    s, p = T.snapshots(spark, root), T.payouts(spark, root)
+    return _written(spark, H.payout_events(s, p), "payout_events", target)
+
+
+def payout_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return H.payout_revisions(T.snapshots(spark, root), T.payouts(spark, root))
+
+
+def payout_dedup(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The compacted payout table, written complete to a new folder before it is returned."""
+    return _written(spark, H.payout_dedup(T.payouts(spark, root)), "fund_payouts", target)
+
+
+def listing_changes(spark: SparkSession, root: str) -> DataFrame:
+    return H.listing_changes(T.snapshots(spark, root), T.errors(spark, root))
+
+
+def run_health(spark: SparkSession, root: str) -> DataFrame:
+    return H.run_health(*T.history(spark, root))
+
+
+def recurring_errors(spark: SparkSession, root: str) -> DataFrame:
+    return H.recurring_errors(T.snapshots(spark, root), T.errors(spark, root))
+
+
+def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
+    return H.duplicate_listings(T.snapshots(spark, root), T.errors(spark, root))
+
+
+def holder_growth(spark: SparkSession, root: str) -> DataFrame:
+    return H.holder_growth(T.snapshots(spark, root))
+
+
+def latest_snapshot_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    return H.latest_snapshot_per_ticker(T.snapshots(spark, root))
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    return H.snapshot_changes(T.snapshots(spark, root))
+
+
+def sector_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return H.sector_price_index(T.snapshots(spark, root))
+
+
+def screen_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.screen_history(metrics_by_run(spark, root))
+
+
+def payout_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return H.payout_calendar(T.snapshots(spark, root), T.payouts(spark, root))
+
+
+def payout_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return H.payout_streaks(T.snapshots(spark, root), T.payouts(spark, root))
+
+
+def payout_cuts(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    return H.payout_cuts(T.snapshots(spark, root), T.payouts(spark, root), threshold)
+
+
+def payout_yield_at_payment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return H.payout_yield_at_payment(T.snapshots(spark, root), T.payouts(spark, root), as_of)
+
+
+def last_payout_check(spark: SparkSession, root: str) -> DataFrame:
+    return H.last_payout_check(T.snapshots(spark, root), T.payouts(spark, root))
+
+
+def error_codes(spark: SparkSession, root: str) -> DataFrame:
+    return E.error_codes(T.errors(spark, root))
+
+
+def error_code_summary(spark: SparkSession, root: str) -> DataFrame:
+    return E.error_code_summary(T.errors(spark, root))
+
+
+def history_scan(spark: SparkSession, root: str) -> DataFrame:
+    return V.history_scan(*T.history(spark, root))
+
+
+def history_validate(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Rule violations per table; offending payout rows are written to a quarantine table."""
+    s, p, e = T.history(spark, root)
+    _written(spark, V.offending_payouts(p, s), "payout_quarantine", quarantine)
+    return V.history_validate(s, p, e)
+
+
+def approx_funds_by_run(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_funds_by_run(T.snapshots(spark, root), T.errors(spark, root))
+
+
+def approx_sector_book_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_sector_book_quantiles(T.snapshots(spark, root))
+
+
+def approx_frequent_paydays(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_frequent_paydays(T.payouts(spark, root))
