@@ -24,6 +24,9 @@ from yieldlake.plans import report as R
 from yieldlake.plans import validate as V
 from yieldlake.sources import store as ST
 from yieldlake.sources import tables as T
+from yieldlake.streaming import ingest as SI
+from yieldlake.streaming import monitor as SM
+from yieldlake.streaming import sources as SS
 
 
 # Metrics ---------------------------------------------------------------------------
@@ -361,3 +364,45 @@ def approx_sector_book_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_frequent_paydays(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_frequent_paydays(T.payouts(spark, root))
+
+
+# Streaming ---------------------------------------------------------------------------
+#
+# Each job runs its stream over every file present (trigger availableNow) and returns
+# the resulting table.  Checkpoints, landing files and results go to a new folder
+# under the session's checkpoint folder unless ``work`` names one; calling again with
+# the same ``work`` resumes from the checkpoint.
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def capture_stream_monitor(spark: SparkSession, root: str, work: str | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    work = work or ST.new_store(spark)
+    stream = SS.read_stream(spark, root, "captures", files_per_trigger)
+    q = SM.start_capture_monitor(stream, f"{work}/capture_counts.parquet", f"{work}/_checkpoint", AVAILABLE_NOW)
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/capture_counts.parquet")
+
+
+def stream_error_summary(spark: SparkSession, root: str, work: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    work = work or ST.new_store(spark)
+    stream = SS.read_stream(spark, root, "fund_errors", files_per_trigger)
+    q = SM.start_error_summary(stream, f"{work}/error_summary.parquet", f"{work}/_checkpoint", AVAILABLE_NOW)
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/error_summary.parquet")
+
+
+def stream_ingest(spark: SparkSession, root: str, work: str | None = None,
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest captures as a stream into a store under ``work``; one outcome per entry."""
+    if work is None:
+        work = ST.new_store(spark)
+        I.empty_store_at(spark, f"{work}/store")
+    store, landing = f"{work}/store", f"{work}/landing"
+    stream = SS.read_stream(spark, root, "captures", files_per_trigger)
+    q = SI.start(spark, stream, landing, store, f"{work}/_checkpoint", AVAILABLE_NOW)
+    q.awaitTermination()
+    SI.flush(spark, landing, store)
+    return SI.outcomes(spark, store)
