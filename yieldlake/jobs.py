@@ -16,6 +16,7 @@ from yieldlake.operators import errors as E
 from yieldlake.operators import extract as X
 from yieldlake.operators import history as H
 from yieldlake.operators import metrics as M
+from yieldlake.operators import models as ML
 from yieldlake.operators import normalize as N
 from yieldlake.operators import quarantine as Q
 from yieldlake.operators import summaries as S
@@ -406,3 +407,20 @@ def stream_ingest(spark: SparkSession, root: str, work: str | None = None,
     q.awaitTermination()
     SI.flush(spark, landing, store)
     return SI.outcomes(spark, store)
+
+
+# Models --------------------------------------------------------------------------------
+
+
+def fund_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    s = T.snapshots(spark, root)
+    return ML.fund_clusters(M.latest_metrics(s, T.payouts(spark, root)), s, k)
+
+
+def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return ML.payout_forecast(T.snapshots(spark, root), T.payouts(spark, root))
+
+
+def screen_pass_model(spark: SparkSession, root: str) -> DataFrame:
+    s = T.snapshots(spark, root)
+    return ML.screen_pass_model(M.metrics_by_run(s, T.payouts(spark, root)), M.latest_run_id(s))
