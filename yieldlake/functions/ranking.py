@@ -7,9 +7,10 @@ a large group is split across many tasks, then numbers each partition locally an
 the counts of the partitions before it.  Only one small row per (partition, group)
 is aggregated to compute those offsets.
 
-The range-partitioned frame is checkpointed to the session's checkpoint folder first:
-that fixes partition contents between the counting pass and the numbering pass, and
-cuts lineage so a lost executor recomputes from the checkpoint.
+The partition id and the index within the partition are computed once and written,
+with the rows, to a table under the session's checkpoint folder; the counting pass
+and the numbering pass both read those stored values, so the numbers cannot shift
+if a stage is recomputed, and a lost executor resumes from the written table.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldlake.sources.store import materialize
+
 _PID = "__pid"
 _IDX = "__idx"
 
@@ -48,8 +51,8 @@ def row_numbers(
         .withColumn(_PID, F.spark_partition_id())
         # monotonically_increasing_id is (partition id << 33) + index within partition.
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "numbered")
     stats = ranged.groupBy(_PID, *partition_by).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_IDX).alias("__first")
     )

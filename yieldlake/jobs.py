@@ -117,9 +117,15 @@ def registration_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return S.registration_cohorts(T.snapshots(spark, root))
 
 
-def report_sections(spark: SparkSession, root: str, as_of=None, focus=S.FOCUS_SECTORS) -> DataFrame:
+def report_sections(spark: SparkSession, root: str, as_of=None, focus=S.FOCUS_SECTORS,
+                    target: str | None = None) -> DataFrame:
+    """The sectioned fund report; written one folder per section when ``target`` is given."""
     s, p, e = T.history(spark, root)
-    return R.report_sections(s, p, e, T.watchlist(spark, root), as_of, focus)
+    report = R.report_sections(s, p, e, T.watchlist(spark, root), as_of, focus)
+    if target is None:
+        return report
+    R.write_report(report, target)
+    return spark.read.parquet(target)
 
 
 # Extraction and normalisation of captured pages -------------------------------------

@@ -20,7 +20,8 @@ TOP_K = 5
 AVERAGES = ["avg_dividend_yield", "avg_trailing_yield", "avg_year_yield", "avg_price_to_book"]
 
 
-def _averages():
+def averages():
+    """Means of the four rounded metrics, each taken to 12 places and rounded to 2."""
     return [
         mean2(F.col("dividend_yield")).alias("avg_dividend_yield"),
         mean2(F.col("trailing_yield")).alias("avg_trailing_yield"),
@@ -29,19 +30,19 @@ def _averages():
     ]
 
 
-def error_summary(errors: DataFrame, snapshots: DataFrame) -> DataFrame:
+def error_counts(errors: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per error message of the latest run (by snapshots): count and sorted ticker list."""
     latest = errors.where(F.col("run_id") == latest_run_id(snapshots))
-    return (
-        latest.groupBy("message")
-        .agg(
-            F.count(F.lit(1)).alias("funds"),
-            F.expr("listagg(ticker, ' ') WITHIN GROUP (ORDER BY ticker)").alias("tickers"),
-        )
-        .orderBy("message")
+    return latest.groupBy("message").agg(
+        F.count(F.lit(1)).alias("funds"),
+        F.expr("listagg(ticker, ' ') WITHIN GROUP (ORDER BY ticker)").alias("tickers"),
     )
 
 
+def error_summary(errors: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return error_counts(errors, snapshots).orderBy("message")
+
+
 def type_counts(snapshots: DataFrame) -> DataFrame:
     """Stored funds of the latest run per fund type, funds without metrics included."""
     return (
@@ -54,7 +55,7 @@ def type_counts(snapshots: DataFrame) -> DataFrame:
 
 def overall_summary(metrics: DataFrame, label: str = "Todos") -> DataFrame:
     """Exactly one row: the count and the means of the rounded metrics."""
-    return metrics.agg(F.count(F.lit(1)).alias("funds"), *_averages()).select(
+    return metrics.agg(F.count(F.lit(1)).alias("funds"), *averages()).select(
         F.lit(label).alias("label"), "funds", *AVERAGES
     )
 
@@ -63,7 +64,7 @@ def sector_summary(metrics: DataFrame) -> DataFrame:
     """Per (fund type, sector): funds with metrics and the means of their rounded metrics."""
     return (
         metrics.groupBy("fund_type", "sector")
-        .agg(F.count(F.lit(1)).alias("funds"), *_averages())
+        .agg(F.count(F.lit(1)).alias("funds"), *averages())
         .orderBy(F.desc("funds"), "fund_type", "sector")
     )
 
@@ -105,6 +106,17 @@ def screen(
     excluded: Sequence[str] = EXCLUDED_SECTORS,
 ) -> DataFrame:
     """Funds with a high, steady payout outside excluded sectors, cheapest to book first."""
+    picks = row_numbers(screened(metrics, min_yield, max_swing, excluded), pick_order(), "pick_rank")
+    return picks.select(*PICK_COLUMNS).orderBy("pick_rank")
+
+
+def screened(
+    metrics: DataFrame,
+    min_yield: float = MIN_YIELD,
+    max_swing: float = MAX_SWING,
+    excluded: Sequence[str] = EXCLUDED_SECTORS,
+) -> DataFrame:
+    """The metrics rows passing the screen, unnumbered."""
     limit = F.lit(str(max_swing)).cast("decimal(28,12)")
     keep = (
         (F.col("trailing_yield") >= F.lit(float(min_yield)))
@@ -113,8 +125,7 @@ def screen(
     )
     if excluded:
         keep = keep & ~F.col("sector").isin(list(excluded))
-    picks = row_numbers(metrics.where(keep), pick_order(), "pick_rank")
-    return picks.select(*PICK_COLUMNS).orderBy("pick_rank")
+    return metrics.where(keep)
 
 
 def screen_focus_split(picks: DataFrame, focus: Iterable[str] = FOCUS_SECTORS) -> DataFrame:
@@ -126,14 +137,17 @@ def normalize_ticker(c):
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def watchlist_funds(metrics: DataFrame, watchlist: DataFrame) -> DataFrame:
+def watched(metrics: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Latest metrics of followed funds, whatever the case or spacing of the typed ticker."""
     keys = watchlist.select(normalize_ticker(F.col("ticker")).alias("watch_key")).where(
         F.col("watch_key").isNotNull()
     )
-    watched = metrics.join(keys, F.lower(metrics["ticker"]) == keys["watch_key"], "left_semi")
-    cols = [c for c in PICK_COLUMNS if c != "pick_rank"]
-    return watched.select(*cols).orderBy("ticker", "snapshot_id")
+    out = metrics.join(keys, F.lower(metrics["ticker"]) == keys["watch_key"], "left_semi")
+    return out.select(*[c for c in PICK_COLUMNS if c != "pick_rank"])
+
+
+def watchlist_funds(metrics: DataFrame, watchlist: DataFrame) -> DataFrame:
+    return watched(metrics, watchlist).orderBy("ticker", "snapshot_id")
 
 
 def sector_yield_rank(metrics: DataFrame) -> DataFrame:

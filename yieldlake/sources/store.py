@@ -38,6 +38,19 @@ def new_store(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/yieldlake-store-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, but computes the frame a single time
+    (an eager ``checkpoint`` runs it twice: once to count, once to save) and keeps it
+    columnar and compressed.  Later stages read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/yieldlake-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_runs(df: DataFrame, store: str, name: str) -> None:
     """Replace the partitions of the runs present in ``df``; keep every other run."""
     (
