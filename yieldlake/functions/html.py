@@ -59,9 +59,6 @@ class Element:
     def first_tag(self, tag: str) -> "Element | None":
         return next((e for e in self.iter() if e.tag == tag), None)
 
-    def by_id(self, ident: str) -> "Element | None":
-        return next((e for e in self.iter() if e.attrs.get("id") == ident), None)
-
     def text(self) -> str:
         parts: list[str] = []
         stack = list(reversed(self.children))
@@ -89,6 +86,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.cur = self.root
+        self.ids: dict[str, Element] = {}
 
     def handle_starttag(self, tag, attrs):
         # Implied end tags of tables and paragraphs, as browsers apply them.
@@ -100,13 +98,20 @@ class _TreeBuilder(HTMLParser):
             self.cur = _close_to(self.cur, {"thead", "tbody", "tfoot"}, {"table"})
         elif tag == "p":
             self.cur = _close_to(self.cur, {"p"}, {"div", "td", "table", "body"})
-        node = Element(tag, {k: (v or "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
+        node = self._add(tag, attrs)
         if tag not in VOID_TAGS:
             self.cur = node
 
     def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(Element(tag, {k: (v or "") for k, v in attrs}, self.cur))
+        self._add(tag, attrs)
+
+    def _add(self, tag, attrs) -> Element:
+        node = Element(tag, {k: (v or "") for k, v in attrs}, self.cur)
+        self.cur.children.append(node)
+        ident = node.attrs.get("id")
+        if ident is not None and ident not in self.ids:
+            self.ids[ident] = node
+        return node
 
     def handle_endtag(self, tag):
         node = self.cur
@@ -119,11 +124,24 @@ class _TreeBuilder(HTMLParser):
         self.cur.children.append(data)
 
 
-def parse(html: str) -> Element:
+class Document:
+    """A parsed page: its root element and the first element of each id."""
+
+    __slots__ = ("root", "ids")
+
+    def __init__(self, root: Element, ids: dict[str, Element]):
+        self.root = root
+        self.ids = ids
+
+    def by_id(self, ident: str) -> Element | None:
+        return self.ids.get(ident)
+
+
+def parse(html: str) -> Document:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    return builder.root
+    return Document(builder.root, builder.ids)
 
 
 def _text(e: Element | None) -> str | None:

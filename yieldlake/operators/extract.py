@@ -22,10 +22,24 @@ from yieldlake.functions.html import detail_batches, listing_batches
 cloudpickle.register_pickle_by_value(html)
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster's cores when the scan yields fewer splits than that.
+
+    A large capture table reads as many splits and is parsed where it is read, with no
+    shuffle of raw HTML.  A small one (one Parquet file, one row group) reads as a single
+    split, which would parse every page in one task; it is hashed on (run_id, url) over
+    the default parallelism first.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, "run_id", "url")
+    return pages
+
+
 def parsed_details(captures: DataFrame) -> DataFrame:
     """One row per distinct (run_id, url) detail page with HTML: every field it offers."""
-    pages = captures.where((F.col("kind") == "detail") & F.col("html").isNotNull()).select(
-        "run_id", "url", "html"
+    pages = spread(
+        captures.where((F.col("kind") == "detail") & F.col("html").isNotNull()).select("run_id", "url", "html")
     )
     arrow_schema = to_arrow_schema(schemas.PARSED_DETAIL)
     parsed = pages.mapInArrow(
@@ -40,7 +54,7 @@ def _page_number(url):
 
 def listing_pages(captures: DataFrame) -> DataFrame:
     """One row per distinct listing page: its items, and whether it spoils its run."""
-    pages = captures.where(F.col("kind") == "listing").select("run_id", "url", "html")
+    pages = spread(captures.where(F.col("kind") == "listing").select("run_id", "url", "html"))
     arrow_schema = to_arrow_schema(schemas.PARSED_LISTING)
     parsed = pages.mapInArrow(
         lambda it: listing_batches(it, arrow_schema), schemas.PARSED_LISTING
