@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ ORDERED = {"error_summary", "type_counts", "sector_summary", "screen", "screen_f
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", os.environ.get("REFERENCE_SQL_SCALES", "sf0.001,sf0.01").split(","))
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, sf, name):
     root = sf_dir(sf)

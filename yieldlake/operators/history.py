@@ -352,20 +352,22 @@ def payout_cuts(snapshots: DataFrame, payouts: DataFrame, threshold: float = 0.8
         F.count(F.lit(1)).alias("n"),
         F.max(F.when(F.col("k") == 1, F.col("paid_on"))).alias("last_paid_on"),
         F.max(F.when(F.col("k") == 1, F.col("amount"))).alias("last_amount"),
-        F.avg(F.when(F.col("k") > 1, F.col("amount"))).alias("prior_mean"),
+        F.sum(F.when(F.col("k") > 1, F.col("amount"))).alias("prior_sum"),
     )
+    # Exact decimal test of last < threshold x (prior_sum / 6), with no division.
     cut = (
         (F.col("n") >= 7)
-        & (F.col("prior_mean") > 0)
-        & (F.col("last_amount") < F.lit(str(threshold)).cast("decimal(10,4)") * F.col("prior_mean"))
+        & (F.col("prior_sum") > 0)
+        & (F.col("last_amount") * F.lit(6) < F.lit(str(threshold)).cast("decimal(10,4)") * F.col("prior_sum"))
     )
+    prior_mean = F.col("prior_sum").cast("double") / 6
     return g.where(cut).select(
         "snapshot_id",
         "ticker",
         "last_paid_on",
         F.col("last_amount").cast("double").alias("last_amount"),
-        F.col("prior_mean").cast("double").alias("prior_mean"),
-        F.try_divide(F.col("last_amount").cast("double"), F.col("prior_mean").cast("double")).alias("ratio"),
+        prior_mean.alias("prior_mean"),
+        F.try_divide(F.col("last_amount").cast("double"), prior_mean).alias("ratio"),
     )
 
 

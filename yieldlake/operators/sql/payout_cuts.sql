@@ -9,9 +9,10 @@ g AS (
     SELECT snapshot_id, ticker, count(*) AS n,
            max(CASE WHEN k = 1 THEN paid_on END) AS last_paid_on,
            max(CASE WHEN k = 1 THEN amount END) AS last_amount,
-           avg(CASE WHEN k > 1 THEN amount END) AS prior_mean
+           sum(CASE WHEN k > 1 THEN amount END) AS prior_sum
     FROM r WHERE k <= 7 GROUP BY 1, 2
 )
 SELECT snapshot_id, ticker, last_paid_on, CAST(last_amount AS DOUBLE) AS last_amount,
-       CAST(prior_mean AS DOUBLE) AS prior_mean, CAST(last_amount AS DOUBLE) / CAST(prior_mean AS DOUBLE) AS ratio
-FROM g WHERE n >= 7 AND prior_mean > 0 AND last_amount < 0.8 * prior_mean
+       CAST(prior_sum AS DOUBLE) / 6 AS prior_mean,
+       CAST(last_amount AS DOUBLE) / (CAST(prior_sum AS DOUBLE) / 6) AS ratio
+FROM g WHERE n >= 7 AND prior_sum > 0 AND last_amount * 6 < 0.8 * prior_sum
