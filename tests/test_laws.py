@@ -47,20 +47,29 @@ def _key(rows):
 def test_stream_ingest_equals_batch_and_survives_restart(spark, scratch):
     root = _split_captures(spark, scratch)
     batch = _key(jobs.ingest_run(spark, root).collect())
+    # Pages land in two waves, split across runs so some runs are incomplete after the
+    # first; the stream stops in between and resumes from its checkpoint.
+    live = os.path.join(scratch, "live")
+    for name in ["fund_snapshots", "fund_payouts", "fund_errors", "watchlist"]:
+        T.read_table(spark, root, name).write.parquet(T.table_path(live, name))
+    caps = T.captures(spark, root)
+    wave = F.abs(F.xxhash64("url")) % 3 == 0
+    caps.where(~wave).write.parquet(T.table_path(live, "captures"))
     work = os.path.join(scratch, "stream")
-    os.makedirs(work)
-    from yieldlake.plans import ingest as I
-
-    I.empty_store_at(spark, f"{work}/store")
-    streamed = _key(jobs.stream_ingest(spark, root, work=work, files_per_trigger=1).collect())
+    jobs.stream_ingest(spark, live, work=work, files_per_trigger=1, finish=False)
+    caps.where(wave).write.mode("append").parquet(T.table_path(live, "captures"))
+    streamed = _key(jobs.stream_ingest(spark, live, work=work, files_per_trigger=1).collect())
     assert streamed == batch
-    again = _key(jobs.stream_ingest(spark, root, work=work, files_per_trigger=1).collect())
+    again = _key(jobs.stream_ingest(spark, live, work=work, files_per_trigger=1).collect())
     assert again == batch
 
 
 def test_stream_monitors_match_batch_counts(spark, scratch):
     root = _split_captures(spark, scratch)
-    got = _key(jobs.capture_stream_monitor(spark, root, files_per_trigger=2).collect())
+    work = os.path.join(scratch, "monitor")
+    jobs.capture_stream_monitor(spark, root, work=work, files_per_trigger=2)
+    # A restart over the same checkpoint must not count anything twice.
+    got = _key(jobs.capture_stream_monitor(spark, root, work=work, files_per_trigger=2).collect())
     c = T.captures(spark, root).dropDuplicates(["run_id", "url"])
     exp = c.groupBy("run_id").agg(
         F.sum((F.col("kind") == "listing").cast("long")),

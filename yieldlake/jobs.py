@@ -402,31 +402,22 @@ def stream_error_summary(spark: SparkSession, root: str, work: str | None = None
 
 
 def stream_ingest(spark: SparkSession, root: str, work: str | None = None,
-                  files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest captures as a stream into a store under ``work``; one outcome per entry."""
+                  files_per_trigger: int | None = None, trigger: dict | None = None,
+                  finish: bool = True) -> DataFrame:
+    """Ingest captures as a stream into a store under ``work``; one outcome per entry.
+
+    With ``finish`` (the default) the stream is taken as complete once it has consumed
+    every file present, and runs still missing pages are ingested with those pages
+    reported missing.  Pass ``finish=False`` for a stop after which more will arrive.
+    """
     if work is None:
         work = ST.new_store(spark)
-        I.empty_store_at(spark, f"{work}/store")
     store, landing = f"{work}/store", f"{work}/landing"
+    if not SS.exists(spark, f"{store}/fund_snapshots.parquet"):
+        I.empty_store_at(spark, store)
     stream = SS.read_stream(spark, root, "captures", files_per_trigger)
-    q = SI.start(spark, stream, landing, store, f"{work}/_checkpoint", AVAILABLE_NOW)
+    q = SI.start(spark, stream, landing, store, f"{work}/_checkpoint", trigger or AVAILABLE_NOW)
     q.awaitTermination()
-    SI.flush(spark, landing, store)
+    if finish:
+        SI.flush(spark, landing, store)
     return SI.outcomes(spark, store)
-
-
-# Models --------------------------------------------------------------------------------
-
-
-def fund_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    s = T.snapshots(spark, root)
-    return ML.fund_clusters(M.latest_metrics(s, T.payouts(spark, root)), s, k)
-
-
-def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return ML.payout_forecast(T.snapshots(spark, root), T.payouts(spark, root))
-
-
-def screen_pass_model(spark: SparkSession, root: str) -> DataFrame:
-    s = T.snapshots(spark, root)
-    return ML.screen_pass_model(M.metrics_by_run(s, T.payouts(spark, root)), M.latest_run_id(s))

@@ -20,17 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlake.functions.numeric import percent2, ratio, round2, snapped_double
+from yieldlake.functions.text import run_date
 
 TRAILING_MONTHS = 10
 
 PAYOUT_COLUMNS = ["snapshot_id", "row_no", "paid_on", "price_then", "amount"]
 
 
-def run_date(run_id: Column) -> Column:
-    """The calendar date of a run: the first ten characters of its ISO id."""
-    return F.try_to_date(F.substring(run_id, 1, 10), "yyyy-MM-dd")
-
-
 def latest_run_id(snapshots: DataFrame) -> Column:
     """Scalar subquery: the greatest run id among stored snapshots (binary text order)."""
     return snapshots.select(F.max("run_id")).scalar()
