@@ -63,8 +63,10 @@ def history(spark):
     s = spark.createDataFrame(snaps, schemas.SNAPSHOTS)
     p = spark.createDataFrame(pays, schemas.PAYOUTS)
     e = spark.createDataFrame(ERRORS, schemas.ERRORS)
+    # Hand-typed tickers, made up for the test: mixed case, spaces, a tab and a no-break space.
     w = spark.createDataFrame([("aaaa11", "l", None), (" DDDD11 ", "l", None), ("gggg11", "l", None),
-                               ("AAAA11", "other", None)], schemas.WATCHLIST)
+                               ("AAAA11", "other", None), ("\u00a0dddd11\t", "other", None)],
+                              schemas.WATCHLIST)
     return s, p, e, w
 
 

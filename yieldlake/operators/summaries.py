@@ -133,8 +133,8 @@ def screen_focus_split(picks: DataFrame, focus: Iterable[str] = FOCUS_SECTORS) -
 
 
 def normalize_ticker(c):
-    """Lower-case a hand-typed ticker and trim white space at both ends."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Lower-case a hand-typed ticker and trim white space (tabs, no-break spaces) at both ends."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def watched(metrics: DataFrame, watchlist: DataFrame) -> DataFrame:
