@@ -14,7 +14,14 @@ from yieldlake.sources import tables as T
 SMALL = "sf0.001"
 
 
-def test_row_numbers_match_brute_force_with_a_hot_group(spark):
+import pytest
+
+
+@pytest.mark.parametrize("coalesce", ["false", "true"])
+def test_row_numbers_match_brute_force_with_a_hot_group(spark, coalesce):
+    # With coalescing off, the rows spread over every range partition and the numbers
+    # depend on the per-partition offsets; with it on, adaptive execution merges them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     # A third of the rows share one group, some sort keys tie on the first column.
     rows = [("hot" if i % 3 == 0 else f"g{i % 7}", (i * 37) % 11, i) for i in range(600)]
     df = spark.createDataFrame(rows, "grp string, v int, id int")
@@ -27,6 +34,7 @@ def test_row_numbers_match_brute_force_with_a_hot_group(spark):
     whole = {r.id: r.n for r in row_numbers(df, [F.desc("v"), "id"], "n").collect()}
     order = sorted(rows, key=lambda r: (-r[1], r[2]))
     assert whole == {r[2]: k + 1 for k, r in enumerate(order)}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def _split_captures(spark, scratch):

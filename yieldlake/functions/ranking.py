@@ -41,12 +41,12 @@ def row_numbers(
     ``order`` must be a total order (end it with a unique column) so the numbers are
     deterministic.  Works for any group size: no group is gathered into one task.
     """
-    spark = df.sparkSession
     parts = [F.col(c) for c in partition_by]
     key = parts + _as_columns(order)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # No explicit partition count: adaptive execution sizes the range partitions, and it
+    # only merges neighbouring ones, so partition ids stay in sort order.
     ranged = (
-        df.repartitionByRange(n, *key)
+        df.repartitionByRange(*key)
         .sortWithinPartitions(*key)
         .withColumn(_PID, F.spark_partition_id())
         # monotonically_increasing_id is (partition id << 33) + index within partition.
