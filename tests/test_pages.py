@@ -158,3 +158,14 @@ def test_ingest_laws(spark):
     I.ingest_into(spark, c, store)
     after = I.run_sizes(*I.ST.read_store(spark, store)).collect()
     assert before == after == [(RUN, 1, 3, 1)]
+
+
+def test_reingesting_a_run_replaces_every_table(spark):
+    """A run re-ingested after its missing page arrived keeps no stale error row."""
+    store = I.empty_store(spark)
+    I.ingest_into(spark, captures(spark), store)
+    assert I.run_sizes(*I.ST.read_store(spark, store)).collect() == [(RUN, 1, 3, 1)]
+    yyyy = DETAIL.replace("Alfa Logística", "Yankee").replace("15/07/20", "14/07/20")
+    fixed = captures(spark, extra=[(RUN, "detail", f"{BASE}/yyyy11/", yyyy)])
+    I.ingest_into(spark, fixed, store)
+    assert I.run_sizes(*I.ST.read_store(spark, store)).collect() == [(RUN, 2, 6, 0)]

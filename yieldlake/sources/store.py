@@ -6,6 +6,10 @@ partitions.  Writes use dynamic partition overwrite: the partitions of the runs
 written are replaced as a whole and every other run is left byte-for-byte untouched.
 Readers use ``sources.tables`` with the declared schemas.
 
+A run being replaced that has no new rows in one of the tables (every fund of a
+re-ingested run now fails, say) is emptied in that table with Spark's static-partition
+``INSERT OVERWRITE``, so no stale rows of the old run survive there.
+
 Publishing order matters because the latest run is defined by the snapshot table:
 payouts and errors are written first and snapshots last, so a reader never sees a new
 run's snapshots before their payouts.
@@ -61,6 +65,41 @@ def write_runs(df: DataFrame, store: str, name: str) -> None:
     )
 
 
+def _sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def clear_runs(spark: SparkSession, store: str, name: str, run_ids: list[str]) -> None:
+    """Empty the partitions of ``run_ids`` in one store table; other runs are untouched.
+
+    Uses a static-partition ``INSERT OVERWRITE`` of no rows through a table definition
+    over the folder that exists only for this call (dropping it leaves the data).
+    """
+    if not run_ids:
+        return
+    data = [f for f in schemas.TABLES[name].fields if f.name != "run_id"]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
+    tag = uuid.uuid4().hex
+    view, table = f"yieldlake_no_rows_{tag}", f"yieldlake_runs_{tag}"
+    spark.createDataFrame([], schemas.TABLES[name]).select(*[f.name for f in data]).createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}, run_id string) USING parquet PARTITIONED BY (run_id) "
+        f"LOCATION {_sql_text(T.table_path(store, name))}"
+    )
+    try:
+        for run_id in run_ids:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (run_id = {_sql_text(run_id)}) SELECT * FROM {view}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(view)
+
+
+def _runs_of(df: DataFrame) -> set[str]:
+    """The distinct run ids of a batch of new rows (one small row per run)."""
+    return {r[0] for r in df.select("run_id").distinct().collect() if r[0] is not None}
+
+
 def payouts_with_run(payouts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Payout rows with the run of their snapshot; NULL run for orphans (kept as they are)."""
     runs = snapshots.select(F.col("snapshot_id").alias("__sid"), F.col("run_id"))
@@ -68,11 +107,28 @@ def payouts_with_run(payouts: DataFrame, snapshots: DataFrame) -> DataFrame:
     return joined.select(*schemas.PAYOUTS.fieldNames(), "run_id")
 
 
-def publish(store: str, snapshots: DataFrame, payouts_by_run: DataFrame, errors: DataFrame) -> None:
-    """Write one batch of runs: payouts, then errors, then snapshots."""
-    write_runs(payouts_by_run, store, PAYOUTS)
-    write_runs(errors.select(*schemas.ERRORS.fieldNames()), store, ERRORS)
-    write_runs(snapshots.select(*schemas.SNAPSHOTS.fieldNames()), store, SNAPSHOTS)
+def publish(
+    store: str,
+    snapshots: DataFrame,
+    payouts_by_run: DataFrame,
+    errors: DataFrame,
+    runs: set[str] | None = None,
+) -> None:
+    """Write one batch of runs whole: payouts, then errors, then snapshots.
+
+    ``runs`` names every run the batch replaces; a run with no new rows in a table is
+    emptied there, so the three tables always hold the same version of each run.
+    """
+    spark = snapshots.sparkSession
+    tables = [
+        (PAYOUTS, payouts_by_run),
+        (ERRORS, errors.select(*schemas.ERRORS.fieldNames())),
+        (SNAPSHOTS, snapshots.select(*schemas.SNAPSHOTS.fieldNames())),
+    ]
+    for name, rows in tables:
+        write_runs(rows, store, name)
+        if runs:
+            clear_runs(spark, store, name, sorted(set(runs) - _runs_of(rows)))
 
 
 def import_history(spark: SparkSession, source_root: str, store: str) -> None:
