@@ -32,15 +32,22 @@ def latest_run_id(snapshots: DataFrame) -> Column:
     return snapshots.select(F.max("run_id")).scalar()
 
 
-def latest_run(snapshots: DataFrame) -> DataFrame:
-    """Snapshots of the latest run.  A run that holds only errors never counts."""
-    return snapshots.where(F.col("run_id") == latest_run_id(snapshots))
+def latest_run(snapshots: DataFrame, run_id: Column | None = None) -> DataFrame:
+    """Snapshots of the latest run.  A run that holds only errors never counts.
+
+    Pass the ``latest_run_id`` column already used elsewhere in the same plan so that
+    Spark evaluates the subquery once and reuses its result.
+    """
+    rid = latest_run_id(snapshots) if run_id is None else run_id
+    return snapshots.where(F.col("run_id") == rid)
 
 
-def as_of_column(snapshots: DataFrame, as_of: _dt.date | str | Column | None) -> Column:
+def as_of_column(
+    snapshots: DataFrame, as_of: _dt.date | str | Column | None, run_id: Column | None = None
+) -> Column:
     """The as-of date as a column: a literal, or the latest run's date by default."""
     if as_of is None:
-        return run_date(latest_run_id(snapshots))
+        return run_date(latest_run_id(snapshots) if run_id is None else run_id)
     if isinstance(as_of, Column):
         return as_of
     return F.lit(as_of).cast("date")
@@ -185,8 +192,9 @@ def latest_metrics(
     snapshots: DataFrame, payouts: DataFrame, as_of=None, months: int = TRAILING_MONTHS
 ) -> DataFrame:
     """The latest run's funds that have every metric, with rounded yields and price-to-book."""
-    a = as_of_column(snapshots, as_of)
-    return metrics(latest_run(snapshots), payouts, a, months).select(*METRIC_COLUMNS)
+    rid = latest_run_id(snapshots)
+    a = as_of_column(snapshots, as_of, rid)
+    return metrics(latest_run(snapshots, rid), payouts, a, months).select(*METRIC_COLUMNS)
 
 
 def metrics_by_run(snapshots: DataFrame, payouts: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
