@@ -435,6 +435,10 @@ def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ML.payout_forecast(T.snapshots(spark, root), T.payouts(spark, root))
 
 
+def payout_forecast_accuracy(spark: SparkSession, root: str, holdout_months: int = 6, as_of=None) -> DataFrame:
+    return ML.payout_forecast_accuracy(T.snapshots(spark, root), T.payouts(spark, root), holdout_months, as_of)
+
+
 def screen_pass_model(spark: SparkSession, root: str) -> DataFrame:
     s = T.snapshots(spark, root)
     return ML.screen_pass_model(M.metrics_by_run(s, T.payouts(spark, root)), M.latest_run_id(s))
