@@ -431,6 +431,10 @@ def fund_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     return ML.fund_clusters(M.latest_metrics(s, T.payouts(spark, root)), s, k)
 
 
+def fund_cluster_profiles(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return ML.fund_cluster_profiles(fund_clusters(spark, root, k))
+
+
 def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ML.payout_forecast(T.snapshots(spark, root), T.payouts(spark, root))
 
