@@ -113,11 +113,14 @@ def publish(
     payouts_by_run: DataFrame,
     errors: DataFrame,
     runs: set[str] | None = None,
+    present: dict[str, set[str]] | None = None,
 ) -> None:
     """Write one batch of runs whole: payouts, then errors, then snapshots.
 
     ``runs`` names every run the batch replaces; a run with no new rows in a table is
     emptied there, so the three tables always hold the same version of each run.
+    ``present`` may give, per table, the runs that do have new rows, when the caller
+    already knows them; otherwise they are read from the new rows.
     """
     spark = snapshots.sparkSession
     tables = [
@@ -128,7 +131,8 @@ def publish(
     for name, rows in tables:
         write_runs(rows, store, name)
         if runs:
-            clear_runs(spark, store, name, sorted(set(runs) - _runs_of(rows)))
+            have = present[name] if present is not None else _runs_of(rows)
+            clear_runs(spark, store, name, sorted(set(runs) - have))
 
 
 def import_history(spark: SparkSession, source_root: str, store: str) -> None:
