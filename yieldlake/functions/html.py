@@ -179,18 +179,30 @@ def _inside(node: Element, top: Element, tags: set[str]) -> bool:
 
 
 def read_detail(run_id: str, url: str, html: str) -> dict:
-    """Every field a fund page contributes, with presence flags for the checks."""
-    row = {
+    """Every field a fund page contributes, with presence flags for the checks.
+
+    Any failure while reading gives the row of a page with no elements at all, which
+    the checks report as a missing element, so one page never fails the task.
+    """
+    try:
+        return _read_detail(run_id, url, html)
+    except Exception:
+        return _blank_detail(run_id, url)
+
+
+def _blank_detail(run_id: str, url: str) -> dict:
+    return {
         "run_id": run_id, "url": url,
         "has_basic": False, "has_indexes": False, "attributes": [],
         "name": None, "has_extra": False, "notes": None, "fees": None,
         "has_quotations": False, "has_quotation_item": False, "price_text": None,
         "has_payout_table": False, "payout_rows": [],
     }
-    try:
-        doc = parse(html)
-    except Exception:
-        return row
+
+
+def _read_detail(run_id: str, url: str, html: str) -> dict:
+    row = _blank_detail(run_id, url)
+    doc = parse(html)
     row["name"] = _text(doc.by_id("fund-name"))
     basic, indexes = doc.by_id("informations--basic"), doc.by_id("informations--indexes")
     row["has_basic"], row["has_indexes"] = basic is not None, indexes is not None
@@ -223,13 +235,20 @@ def read_detail(run_id: str, url: str, html: str) -> dict:
 
 
 def read_listing(run_id: str, url: str, html: str | None) -> dict:
-    """The (ticker, absolute link) of every listing item, NULL where either is missing."""
+    """The (ticker, absolute link) of every listing item, NULL where either is missing.
+
+    A page that is missing or cannot be read marks its run's listing unreadable.
+    """
     if html is None:
         return {"run_id": run_id, "url": url, "readable": False, "items": []}
     try:
-        doc = parse(html)
+        return _read_listing(run_id, url, html)
     except Exception:
         return {"run_id": run_id, "url": url, "readable": False, "items": []}
+
+
+def _read_listing(run_id: str, url: str, html: str) -> dict:
+    doc = parse(html)
     wrapper = doc.by_id("items-wrapper")
     items = []
     for item in wrapper.by_class("item") if wrapper is not None else []:
