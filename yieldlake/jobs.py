@@ -435,6 +435,11 @@ def fund_cluster_profiles(spark: SparkSession, root: str, k: int = 4) -> DataFra
     return ML.fund_cluster_profiles(fund_clusters(spark, root, k))
 
 
+def fund_cluster_moves(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    s = T.snapshots(spark, root)
+    return ML.fund_cluster_moves(M.metrics_by_run(s, T.payouts(spark, root)), s, k)
+
+
 def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ML.payout_forecast(T.snapshots(spark, root), T.payouts(spark, root))
 
