@@ -117,6 +117,10 @@ def registration_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return S.registration_cohorts(T.snapshots(spark, root))
 
 
+def sector_yield_history(spark: SparkSession, root: str) -> DataFrame:
+    return S.sector_yield_history(metrics_by_run(spark, root))
+
+
 def report_sections(spark: SparkSession, root: str, as_of=None, focus=S.FOCUS_SECTORS,
                     target: str | None = None) -> DataFrame:
     """The sectioned fund report; written one folder per section when ``target`` is given."""

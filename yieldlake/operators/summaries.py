@@ -210,3 +210,12 @@ def registration_cohorts(snapshots: DataFrame) -> DataFrame:
             F.sum("net_assets").cast("decimal(38,2)").alias("net_assets"),
         )
     )
+
+
+def sector_yield_history(metrics_by_run: DataFrame) -> DataFrame:
+    """Per run and (fund type, sector): funds with metrics and their mean rounded yields."""
+    return metrics_by_run.groupBy("run_id", "fund_type", "sector").agg(
+        F.count(F.lit(1)).alias("funds"),
+        mean2(F.col("trailing_yield")).alias("avg_trailing_yield"),
+        mean2(F.col("year_yield")).alias("avg_year_yield"),
+    )
