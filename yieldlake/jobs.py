@@ -326,6 +326,10 @@ def screen_history(spark: SparkSession, root: str) -> DataFrame:
     return H.screen_history(metrics_by_run(spark, root))
 
 
+def screen_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return H.screen_turnover(metrics_by_run(spark, root))
+
+
 def payout_calendar(spark: SparkSession, root: str) -> DataFrame:
     return H.payout_calendar(T.snapshots(spark, root), T.payouts(spark, root))
 

@@ -302,6 +302,26 @@ def screen_history(metrics_by_run: DataFrame) -> DataFrame:
     )
 
 
+def screen_turnover(metrics_by_run: DataFrame) -> DataFrame:
+    """Per run with metrics, the funds that entered or left the payout screen since the run before.
+
+    Runs are those with metrics rows, in text order; a fund is a pick of a run when one
+    of its rows there passes the screen.
+    """
+    runs = numbered_runs(metrics_by_run)
+    steps = runs.where(F.col("prev_run").isNotNull()).select("run_id", "prev_run")
+    picks = metrics_by_run.where(passes_screen()).select("run_id", "ticker").distinct()
+    now = picks.join(steps, "run_id", "inner")
+    before = picks.select(F.col("run_id").alias("prev_run"), "ticker")
+    entered = now.join(before, ["prev_run", "ticker"], "left_anti").select(
+        "run_id", "ticker", F.lit("entered").alias("change")
+    )
+    left = before.join(steps, "prev_run", "inner").join(picks, ["run_id", "ticker"], "left_anti").select(
+        "run_id", "ticker", F.lit("left").alias("change")
+    )
+    return entered.unionByName(left)
+
+
 def _latest_payouts(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
     """Distinct payout rows of the latest run's snapshots, with ticker and run."""
     latest = latest_run(snapshots).select("snapshot_id", "ticker", "run_id", "last_payout")
