@@ -318,6 +318,10 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     return H.snapshot_changes(T.snapshots(spark, root))
 
 
+def fund_type_changes(spark: SparkSession, root: str) -> DataFrame:
+    return H.fund_type_changes(T.snapshots(spark, root))
+
+
 def sector_price_index(spark: SparkSession, root: str) -> DataFrame:
     return H.sector_price_index(T.snapshots(spark, root))
 

@@ -238,6 +238,29 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def fund_type_changes(snapshots: DataFrame) -> DataFrame:
+    """Funds whose fund type or sector changed from one of their stored runs to the next.
+
+    Each ticker's runs are the runs holding a snapshot of it, in text order, with the
+    least-position row per run; the window runs per ticker over those runs only.
+    """
+    rows = _first_row_per_ticker(snapshots, ["fund_type", "sector"])
+    w = Window.partitionBy("ticker").orderBy("run_id")
+    prev = rows.select(
+        "ticker",
+        "run_id",
+        F.lag("run_id").over(w).alias("prev_run"),
+        F.lag("fund_type").over(w).alias("fund_type_before"),
+        F.lag("sector").over(w).alias("sector_before"),
+        F.col("fund_type").alias("fund_type_after"),
+        F.col("sector").alias("sector_after"),
+    )
+    changed = ~F.col("fund_type_before").eqNullSafe(F.col("fund_type_after")) | ~F.col(
+        "sector_before"
+    ).eqNullSafe(F.col("sector_after"))
+    return prev.where(F.col("prev_run").isNotNull() & changed)
+
+
 def sector_price_index(snapshots: DataFrame) -> DataFrame:
     """An equal-weight price index per (fund type, sector), chained run to run from 100.
 
