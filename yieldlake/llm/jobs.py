@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.llm import bpe, mixing, quality, repeats, simhash, topk, toxicity, urls
+from yieldlake.llm import bpe, mixing, near, quality, repeats, simhash, topk, toxicity, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,6 +55,11 @@ def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, and the one document of each that stays."""
+    return near.groups(_table(spark, root, "documents"))
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages a short list of host and path rules lets through."""
     rules = [

@@ -51,6 +51,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def scrambled(values: np.ndarray, seed: np.uint32) -> np.ndarray:
+    """One of many orders of 32-bit values, told apart by an odd ``seed``."""
+    h = (values ^ (seed >> np.uint32(7))) * seed
+    return h ^ (h >> np.uint32(15))
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int, base: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
