@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.llm import bpe, mixing, near, quality, repeats, simhash, topk, toxicity, urls
+from yieldlake.llm import bpe, lm, mixing, near, quality, repeats, simhash, topk, toxicity, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,6 +83,16 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of all documents under a language model of those outside one fold."""
+    docs = _table(spark, root, "documents")
+    held_out = _fold() == 1
+    model, vocabulary = lm.learn(docs.where(~held_out))
+    scored = lm.score(docs, model, vocabulary)
+    train_tokens = F.lit(model.total).cast("long").alias("train_tokens")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents, learnt from the labels outside one fold."""
     docs = _table(spark, root, "documents")

@@ -128,3 +128,16 @@ def score(docs: DataFrame, model: Model, select: int = 1, above: float = 0.5) ->
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, expected_grade double, tail_probability double, kept boolean")
+
+
+def keep(docs: DataFrame, model: Model, select: int = 1, above: float = 0.5) -> DataFrame:
+    """The documents that ``score`` keeps, with all their columns, without a shuffle."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            levels = [shared.value.levels(data, offsets) for _, _, data, offsets in T.chunks(batch.column(at))]
+            if levels:
+                yield batch.filter(pa.array(shared.value.reaching(np.concatenate(levels))[:, select - 1] >= above))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -169,11 +169,12 @@ def covered(docs: DataFrame, width: int = WIDTH, keep_first: bool = True) -> Dat
     return equal.unionByName(_compared(some, width, keep_first)).unionByName(_counted(many, width, keep_first))
 
 
-def remove(docs: DataFrame, width: int = WIDTH, keep_first: bool = True) -> DataFrame:
+def remove(docs: DataFrame, width: int = WIDTH, keep_first: bool = True, characters: bool = False) -> DataFrame:
     """What is left of every document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
 
     ``kept`` holds the remaining bytes joined together, and ``n_spans`` counts the unbroken
-    runs of removed bytes.
+    runs of removed bytes.  With ``characters``, what is left of a character cut in two goes
+    as well, so ``kept`` is valid UTF-8.
     """
     ranges = covered(docs, width, keep_first).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("ranges"))
 
@@ -191,7 +192,7 @@ def remove(docs: DataFrame, width: int = WIDTH, keep_first: bool = True) -> Data
                         rest.append(text[at:a])
                         at = b
                 rest.append(text[at:])
-                kept = b"".join(rest)
+                kept = b"".join(part.decode("utf-8", "ignore").encode() for part in rest) if characters else b"".join(rest)
                 out.append((len(text), len(text) - len(kept), spans, kept))
             columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(),) * 3 + (pa.binary(),), strict=True)] if out else [pa.array([], t) for t in (pa.int64(),) * 3 + (pa.binary(),)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
