@@ -17,6 +17,8 @@ run's snapshots before their payouts.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +31,15 @@ SNAPSHOTS, PAYOUTS, ERRORS = "fund_snapshots", "fund_payouts", "fund_errors"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session checkpoints to; required for writing scratch tables."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    found = configured or spark.sparkContext.getCheckpointDir()
+    """The shared folder the session checkpoints to; required for writing scratch tables.
+
+    A session on one machine (``local`` master) that names none gets a new temporary folder.
+    """
+    context = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not found and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="yieldlake-checkpoints-"))
+        found = context.getCheckpointDir()
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return found.rstrip("/")
