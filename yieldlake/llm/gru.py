@@ -91,8 +91,8 @@ def _run(w: dict[str, np.ndarray], before: np.ndarray, goes_on: np.ndarray, h: n
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=1, keepdims=True))
-    return e / e.sum(axis=1, keepdims=True)
+    e = np.exp(np.clip(x, -80, 80))
+    return e / (e @ np.ones((e.shape[1], 1), e.dtype))
 
 
 def _outputs(w: dict[str, np.ndarray], states: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
@@ -100,7 +100,7 @@ def _outputs(w: dict[str, np.ndarray], states: np.ndarray, wanted: np.ndarray) -
     group, place = wanted // PLACES, wanted % PLACES
     groups = _softmax(states @ w["group"] + w["group_at"])
     chance = groups[np.arange(len(wanted)), group]
-    order = np.argsort(group, kind="stable")
+    order = np.argsort(group.astype(np.uint8), kind="stable")  # radix sort, for short integers only
     cuts, parts = np.searchsorted(group[order], np.arange(GROUPS + 1)), []
     for g in range(GROUPS):
         rows = order[cuts[g] : cuts[g + 1]]
@@ -155,12 +155,15 @@ class Trainer:
             h, q, z, r, n = trace[t]
             later = later + back[t]
             dn = later * (1 - z) * (1 - n * n)
-            given[t] = np.concatenate([later * (h - n) * z * (1 - z), dn * q[:, 2 * HIDDEN :] * r * (1 - r), dn], axis=1)
-            dq = given[t].copy()
+            at = given[t]
+            at[:, :HIDDEN] = later * (h - n) * z * (1 - z)
+            at[:, HIDDEN : 2 * HIDDEN] = dn * q[:, 2 * HIDDEN :] * r * (1 - r)
+            at[:, 2 * HIDDEN :] = dn
+            dq = at.copy()
             dq[:, 2 * HIDDEN :] *= r
             slope["state"] += h.T @ dq
             later = (later * z + dq @ w["state"].T) * goes_on[t][:, None]
-        order = np.argsort(before.ravel(), kind="stable")
+        order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
         seen, first = np.unique(before.ravel()[order], return_index=True)
         slope["given"][seen] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
         return flat(slope)

@@ -89,10 +89,22 @@ class Model:
         return int(self.units(np.array([END]), np.array([OWN_UNITS]))[0][0])
 
 
+def _frequent(vocabulary: DataFrame) -> DataFrame:
+    """The most frequent words, ``HEAD_WORDS`` at most: all whose count reaches a common level.
+
+    Levels are sixteenths of a power of two, so their number stays small for any corpus.
+    """
+    level = F.floor(F.log2("count") * 16)
+    sizes = sorted(((r.level, r.n) for r in vocabulary.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect()), reverse=True)
+    words = np.cumsum([n for _, n in sizes])
+    reached = [at for (at, _), n in zip(sizes, words, strict=True) if n <= HEAD_WORDS]
+    return vocabulary.where(level >= reached[-1]) if reached else vocabulary.limit(0)
+
+
 def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
     """The model of all ``text``s, and the table of all word counts."""
     vocabulary = materialize(_count(texts), "words")
-    head = vocabulary.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toPandas()
+    head = _frequent(vocabulary).toPandas().sort_values(["count", "word"], ascending=[False, True])
     words, counts = head["word"].to_numpy(np.int64).view(np.uint64), head["count"].to_numpy(np.int64)
     own = np.where(np.arange(len(words)) < OWN_UNITS, np.arange(len(words)), -1)
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
