@@ -36,8 +36,3 @@ def percent2(fraction: Column) -> Column:
 def mean2(c: Column) -> Column:
     """Aggregate: mean of already rounded values, taken to 12 places, then rounded."""
     return F.round(snap(F.avg(snap(c))), 2).cast("double")
-
-
-def snapped_double(c: Column) -> Column:
-    """A double kept to 12 decimal places."""
-    return snap(c).cast("double")

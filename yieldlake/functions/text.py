@@ -55,8 +55,8 @@ def parse_amount_decimal(c: Column, places: int, precision: int) -> Column:
     """The same reading kept exact and rounded half away from zero to ``places``."""
     number, suffix = _amount_parts(c)
     scaled = (
-        F.when(suffix == "B", number * F.lit(1_000_000_000))
-        .when(suffix == "M", number * F.lit(1_000_000))
+        F.when(suffix == "B", F.try_multiply(number, F.lit(1_000_000_000)))
+        .when(suffix == "M", F.try_multiply(number, F.lit(1_000_000)))
         .otherwise(number)
     )
     return F.round(scaled, places).try_cast(f"decimal({precision},{places})")

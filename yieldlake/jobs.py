@@ -462,4 +462,4 @@ def payout_forecast_accuracy(spark: SparkSession, root: str, holdout_months: int
 
 def screen_pass_model(spark: SparkSession, root: str) -> DataFrame:
     s = T.snapshots(spark, root)
-    return ML.screen_pass_model(M.metrics_by_run(s, T.payouts(spark, root)), M.latest_run_id(s))
+    return ML.screen_pass_model(M.metrics_by_run(s, T.payouts(spark, root)), M.latest_run(s))

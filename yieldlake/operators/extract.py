@@ -23,17 +23,13 @@ cloudpickle.register_pickle_by_value(html)
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over the cluster's cores when the scan yields fewer splits than that.
+    """Deal pages evenly over as many tasks as the session shuffles to.
 
-    A large capture table reads as many splits and is parsed where it is read, with no
-    shuffle of raw HTML.  A small one (one Parquet file, one row group) reads as a single
-    split, which would parse every page in one task; it is hashed on (run_id, url) over
-    the default parallelism first.
+    Reading a page's markup costs far more than moving it, and captured pages come in
+    few large splits, so they are spread by (run_id, url) before they are parsed.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "run_id", "url")
-    return pages
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(tasks, "run_id", "url")
 
 
 def parsed_details(captures: DataFrame) -> DataFrame:

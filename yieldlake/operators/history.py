@@ -20,6 +20,7 @@ from yieldlake.operators.metrics import (
     distinct_payouts,
     latest_run,
     latest_run_id,
+    near_snapshots,
     snapshot_payout_join,
 )
 from yieldlake.operators.summaries import EXCLUDED_SECTORS, MAX_SWING, MIN_YIELD
@@ -348,7 +349,8 @@ def screen_turnover(metrics_by_run: DataFrame) -> DataFrame:
 def _latest_payouts(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
     """Distinct payout rows of the latest run's snapshots, with ticker and run."""
     latest = latest_run(snapshots).select("snapshot_id", "ticker", "run_id", "last_payout")
-    p = payouts.join(latest.select("snapshot_id"), "snapshot_id", "left_semi").dropDuplicates(PAYOUT_COLUMNS)
+    # Repeats go before the join, spread over the whole row; see ``metrics``.
+    p = distinct_payouts(near_snapshots(payouts, latest))
     return p.join(latest, "snapshot_id", "inner")
 
 

@@ -7,9 +7,9 @@ run; payouts are always attached to snapshots by ``snapshot_id``, never by ticke
 All three per-snapshot metrics (trailing yield, calendar-year yield, payout swing) come
 from one aggregation of the payouts by ``snapshot_id``: two conditional sums plus sum,
 count, max and min.  Exact repeats (a retried insert) are removed by a hash shuffle on
-the full row, which spreads the one snapshot that holds a large share of all payouts,
-and the aggregation then combines map-side before its own shuffle, so that hot
-snapshot never lands in a single task.
+the full row, which spreads the one snapshot that holds a large share of all payouts.
+The rows are then reduced to one per snapshot and payment date, map-side first, before
+they meet the snapshots: at that join even the hot snapshot has one row per date at most.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlake.functions.numeric import percent2, ratio, round2, snapped_double
+from yieldlake.functions.numeric import percent2, ratio, round2
 from yieldlake.functions.text import run_date
 
 TRAILING_MONTHS = 10
@@ -77,32 +77,47 @@ def payout_stats(
     """One row per snapshot of ``snapshots`` with payouts: the sums behind every metric.
 
     ``as_of`` is evaluated on the snapshot side, so it may be a literal or depend on
-    the snapshot's own run (``run_date(col('run_id'))``).  The snapshot side is joined
-    before removing repeats so that a filtered snapshot set (the latest run) cuts the
-    payouts before any shuffle of the payout rows; when that set is small adaptive
-    execution broadcasts it.
+    the snapshot's own run (``run_date(col('run_id'))``).
     """
     snaps = snapshots.select("snapshot_id", as_of.alias("as_of"))
-    p = payouts.where(F.col("snapshot_id").isNotNull()).join(snaps, "snapshot_id", "inner")
-    p = p.dropDuplicates([*PAYOUT_COLUMNS, "as_of"])
+    by_date = distinct_payouts(near_snapshots(payouts, snapshots)).groupBy("snapshot_id", "paid_on").agg(*_sums())
+    p = by_date.join(snaps, "snapshot_id", "inner")
     cutoff = F.add_months(F.col("as_of"), -months)
     return p.groupBy("snapshot_id").agg(
-        F.sum(F.when(F.col("paid_on") > cutoff, F.col("amount"))).alias("trailing_sum"),
-        F.sum(F.when(F.year("paid_on") == F.year("as_of"), F.col("amount"))).alias("year_sum"),
+        F.sum(F.when(F.col("paid_on") > cutoff, F.col("total"))).alias("trailing_sum"),
+        F.sum(F.when(F.year("paid_on") == F.year("as_of"), F.col("total"))).alias("year_sum"),
+        F.sum("total").alias("total"),
+        F.sum("n").alias("n"),
+        F.max("max_amount").alias("max_amount"),
+        F.min("min_amount").alias("min_amount"),
+    )
+
+
+def near_snapshots(payouts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Payouts whose snapshot id lies in the range that ``snapshots`` spans.
+
+    Ids rise from run to run, so for one run this drops nearly all other runs' payouts
+    in the scan; the join that follows decides exactly.
+    """
+    least, most = (snapshots.select(f("snapshot_id")).scalar() for f in (F.min, F.max))
+    return payouts.where((F.col("snapshot_id") >= least) & (F.col("snapshot_id") <= most))
+
+
+def _sums() -> list[Column]:
+    return [
         F.sum("amount").alias("total"),
-        F.count(F.lit(1)).cast("int").alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.max("amount").alias("max_amount"),
         F.min("amount").alias("min_amount"),
-    )
+    ]
 
 
 def _swings(stats: DataFrame) -> DataFrame:
-    total = F.col("total")
-    up = ratio(F.col("max_amount") * F.col("n") - total, total)
-    down = ratio(total - F.col("min_amount") * F.col("n"), total)
-    return stats.withColumn("swing_up", snapped_double(up)).withColumn(
-        "swing_down", snapped_double(down)
-    )
+    # Counts stay exact as decimals up to a million million rows.
+    total, n = F.col("total"), F.col("n").cast("decimal(12,0)")
+    up = ratio(F.col("max_amount") * n - total, total)
+    down = ratio(total - F.col("min_amount") * n, total)
+    return stats.withColumn("swing_up", up).withColumn("swing_down", down)
 
 
 def trailing_yield(
@@ -129,12 +144,7 @@ def year_yield(snapshots: DataFrame, payouts: DataFrame, as_of=None) -> DataFram
 
 def payout_swing(payouts: DataFrame) -> DataFrame:
     """Per snapshot: (max - mean) / mean and (mean - min) / mean of its payouts; mean 0 absent."""
-    stats = distinct_payouts(payouts).groupBy("snapshot_id").agg(
-        F.sum("amount").alias("total"),
-        F.count(F.lit(1)).cast("int").alias("n"),
-        F.max("amount").alias("max_amount"),
-        F.min("amount").alias("min_amount"),
-    )
+    stats = distinct_payouts(payouts).groupBy("snapshot_id").agg(*_sums())
     return _swings(stats.where(F.col("total") != 0)).select("snapshot_id", "swing_up", "swing_down")
 
 

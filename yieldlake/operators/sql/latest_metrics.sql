@@ -26,8 +26,8 @@ SELECT l.snapshot_id, l.ticker, l.fund_type, l.sector, l.price,
        CAST(round(CAST(CAST(s.trailing_sum AS DOUBLE) / l.price AS DECIMAL(28,12)) * 100, 2) AS DOUBLE) AS trailing_yield,
        CAST(round(CAST(CAST(s.year_sum AS DOUBLE) / l.price AS DECIMAL(28,12)) * 100, 2) AS DOUBLE) AS year_yield,
        CAST(round(CAST(l.price_to_book AS DECIMAL(28,12)), 2) AS DOUBLE) AS price_to_book,
-       CAST(CAST(CAST(s.mx * s.n - s.total AS DOUBLE) / CAST(s.total AS DOUBLE) AS DECIMAL(28,12)) AS DOUBLE) AS swing_up,
-       CAST(CAST(CAST(s.total - s.mn * s.n AS DOUBLE) / CAST(s.total AS DOUBLE) AS DECIMAL(28,12)) AS DOUBLE) AS swing_down,
+       CAST(s.mx * s.n - s.total AS DOUBLE) / CAST(s.total AS DOUBLE) AS swing_up,
+       CAST(s.total - s.mn * s.n AS DOUBLE) / CAST(s.total AS DOUBLE) AS swing_down,
        l.url, l.notes
 FROM latest l JOIN stats s ON l.snapshot_id = s.snapshot_id
 WHERE s.trailing_sum IS NOT NULL AND s.year_sum IS NOT NULL AND s.total <> 0

@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yieldlake import schemas
 from yieldlake.sources import tables as T
@@ -78,7 +79,15 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def clear_runs(spark: SparkSession, store: str, name: str, run_ids: list[str]) -> None:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists in whatever store holds it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def clear_runs(
+    spark: SparkSession, store: str, name: str, run_ids: list[str], schema: StructType | None = None
+) -> None:
     """Empty the partitions of ``run_ids`` in one store table; other runs are untouched.
 
     Uses a static-partition ``INSERT OVERWRITE`` of no rows through a table definition
@@ -86,11 +95,12 @@ def clear_runs(spark: SparkSession, store: str, name: str, run_ids: list[str]) -
     """
     if not run_ids:
         return
-    data = [f for f in schemas.TABLES[name].fields if f.name != "run_id"]
+    schema = schema or schemas.TABLES[name]
+    data = [f for f in schema.fields if f.name != "run_id"]
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
     tag = uuid.uuid4().hex
     view, table = f"yieldlake_no_rows_{tag}", f"yieldlake_runs_{tag}"
-    spark.createDataFrame([], schemas.TABLES[name]).select(*[f.name for f in data]).createOrReplaceTempView(view)
+    spark.createDataFrame([], schema).select(*[f.name for f in data]).createOrReplaceTempView(view)
     spark.sql(
         f"CREATE TABLE {table} ({columns}, run_id string) USING parquet PARTITIONED BY (run_id) "
         f"LOCATION {_sql_text(T.table_path(store, name))}"

@@ -6,7 +6,10 @@ is then ingested as soon as its listing has arrived and every listed fund's page
 its failed fetch) has arrived too; ingesting replaces the run's stored rows as a
 whole, so a run touched again by a later batch is simply ingested again.  When the
 source is exhausted, ``flush`` ingests the runs still waiting: their missing pages
-never came and are reported as missing.
+never came and are reported as missing.  A run whose listing turns out unreadable after
+it was stored loses its stored rows, since a batch ingest would have given it none.
+
+A read that fails stops the batch, which the next start repeats.
 
 Progress lives in the query's checkpoint; landed files, the store and the outcome
 table are all written idempotently, so stopping and restarting at any point yields
@@ -18,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from yieldlake import schemas
 from yieldlake.operators import extract as X
@@ -25,14 +29,22 @@ from yieldlake.plans import ingest as I
 from yieldlake.sources import store as ST
 
 OUTCOMES = "ingest_outcomes"
+OUTCOME_SCHEMA = StructType(
+    [
+        StructField("run_id", StringType()),
+        StructField("position", IntegerType()),
+        StructField("ticker", StringType()),
+        StructField("outcome", StringType()),
+        StructField("message", StringType()),
+        StructField("payouts", IntegerType()),
+    ]
+)
 
 
 def landed(spark: SparkSession, landing: str) -> DataFrame:
-    cols = schemas.CAPTURES.fieldNames()
-    try:
-        return spark.read.parquet(landing).select(*cols)
-    except Exception:
+    if not ST.exists(spark, landing):
         return spark.createDataFrame([], schemas.CAPTURES)
+    return spark.read.parquet(landing).select(*schemas.CAPTURES.fieldNames())
 
 
 def ready_runs(captures: DataFrame) -> DataFrame:
@@ -49,8 +61,18 @@ def _publish_outcomes(outcomes: DataFrame, store: str) -> None:
 
 
 def ingest_runs(spark: SparkSession, captures: DataFrame, store: str) -> None:
-    """Ingest the given captures into the store and record their outcomes."""
+    """Ingest the given captures into the store and record their outcomes.
+
+    Stored runs among them that no longer have a listing entry are emptied.
+    """
     result = I.ingest_into(spark, captures, store)
+    listed = result.outcomes.select("run_id").distinct()
+    stored = outcomes(spark, store).select("run_id").distinct()
+    gone = captures.select("run_id").distinct().join(listed, "run_id", "left_anti").join(stored, "run_id", "left_semi")
+    gone = [r.run_id for r in gone.collect()]
+    for table in (ST.SNAPSHOTS, ST.PAYOUTS, ST.ERRORS):
+        ST.clear_runs(spark, store, table, gone)
+    ST.clear_runs(spark, store, OUTCOMES, gone, OUTCOME_SCHEMA)
     _publish_outcomes(result.outcomes, store)
 
 
@@ -63,22 +85,19 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing:
 
 
 def flush(spark: SparkSession, landing: str, store: str) -> None:
-    """Ingest every landed run that has no outcome yet (its missing pages never came)."""
+    """Ingest every landed run that still waits for pages: they never came.
+
+    That includes runs stored earlier whose listing has grown since.
+    """
     pages = landed(spark, landing)
-    done = outcomes(spark, store).select("run_id").distinct()
-    pending = pages.select("run_id").distinct().join(done, "run_id", "left_anti")
-    ingest_runs(spark, pages.join(pending, "run_id", "left_semi"), store)
+    ingest_runs(spark, pages.join(ready_runs(pages), "run_id", "left_anti"), store)
 
 
 def outcomes(spark: SparkSession, store: str) -> DataFrame:
-    schema = "run_id string, position int, ticker string, outcome string, message string, payouts int"
     path = f"{store}/{OUTCOMES}.parquet"
-    try:
-        return spark.read.schema(schema).parquet(path).select(
-            "run_id", "position", "ticker", "outcome", "message", "payouts"
-        )
-    except Exception:
-        return spark.createDataFrame([], schema)
+    if not ST.exists(spark, path):
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(path).select(*OUTCOME_SCHEMA.fieldNames())
 
 
 def start(
