@@ -16,6 +16,8 @@ from yieldlake.operators import extract as X
 from yieldlake.operators import normalize as N
 from yieldlake.operators import quarantine as Q
 from yieldlake.plans import ingest as I
+from yieldlake.sources import store as ST
+from yieldlake.streaming import ingest as SI
 
 RUN = "2020-08-10T10:00:00.000000"
 BASE = "https://funds.example"
@@ -169,3 +171,26 @@ def test_reingesting_a_run_replaces_every_table(spark):
     fixed = captures(spark, extra=[(RUN, "detail", f"{BASE}/yyyy11/", yyyy)])
     I.ingest_into(spark, fixed, store)
     assert I.run_sizes(*I.ST.read_store(spark, store)).collect() == [(RUN, 2, 6, 0)]
+
+
+def test_overlong_numbers_never_fail_the_job(spark):
+    huge = "9" * 25
+    assert _message(spark, DETAIL.replace("R$ 3,50</td>", f"R$ {huge} B</td>", 1)) == "bad_number:amount"
+    too_wide = checked(spark, detail=DETAIL.replace("R$ 1,5 B", f"R$ {huge} B"))
+    assert [r.net_assets for r in Q.snapshot_project(too_wide).collect()] == [None]
+
+
+@pytest.mark.parametrize("second", [LISTING.replace("yyyy11", "zzzz11").replace("YYYY11", "ZZZZ11"), None])
+def test_stream_follows_a_listing_that_grows_after_its_run_was_stored(spark, scratch, second):
+    first = LISTING.replace("/yyyy11/", "/aaaa11/")
+    early = captures(spark, listing=first)
+    late = spark.createDataFrame([(RUN, "listing", f"{BASE}/lista/?pagina=2", second)], schemas.CAPTURES)
+    landing, store, batch_store = f"{scratch}/landing", I.empty_store(spark), I.empty_store(spark)
+    SI.process_batch(spark, early, 0, landing, store)
+    assert SI.outcomes(spark, store).count() == 2
+    SI.process_batch(spark, late, 1, landing, store)
+    SI.flush(spark, landing, store)
+    expected = I.ingest_into(spark, early.unionByName(late), batch_store).outcomes
+    assert sorted(SI.outcomes(spark, store).collect()) == sorted(expected.collect())
+    for ours, theirs in zip(ST.read_store(spark, store), ST.read_store(spark, batch_store)):
+        assert ours.count() == theirs.count()
