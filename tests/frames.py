@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["captures", "fund_snapshots", "fund_payouts", "fund_errors", "watchlist"]
+TABLES = ["captures", "fund_snapshots", "fund_payouts", "fund_errors", "fund_fees", "watchlist"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -322,6 +322,10 @@ def fund_type_changes(spark: SparkSession, root: str) -> DataFrame:
     return H.fund_type_changes(T.snapshots(spark, root))
 
 
+def fee_changes(spark: SparkSession, root: str) -> DataFrame:
+    return H.fee_changes(T.fees(spark, root), T.snapshots(spark, root))
+
+
 def sector_price_index(spark: SparkSession, root: str) -> DataFrame:
     return H.sector_price_index(T.snapshots(spark, root))
 

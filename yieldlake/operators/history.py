@@ -442,3 +442,20 @@ def last_payout_check(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
             "matches"
         ),
     )
+
+
+def fee_changes(fees: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Changes of a fund's stated fee text from one run that states it to the next.
+
+    Runs without a text for the fund are passed over, so a failed page hides no change.
+    A fund listed twice in a run counts with its first position.
+    """
+    columns = ["run_id", "ticker", "position", "fees"]
+    stated = fees.select(*columns).unionByName(snapshots.select(*columns)).where(F.col("fees").isNotNull())
+    by_run = stated.groupBy("ticker", "run_id").agg(F.min(F.struct("position", "fees"))["fees"].alias("fees_after"))
+    w = Window.partitionBy("ticker").orderBy("run_id")
+    before = by_run.withColumns(
+        {"previous_run": F.lag("run_id").over(w), "fees_before": F.lag("fees_after").over(w)}
+    )
+    changed = before.where(F.col("fees_before") != F.col("fees_after"))
+    return changed.select("ticker", "run_id", "previous_run", "fees_before", "fees_after")

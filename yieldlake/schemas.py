@@ -80,7 +80,19 @@ WATCHLIST = StructType(
     ]
 )
 
+# Fee texts of runs older than those in fund_snapshots.
+FEES = StructType(
+    [
+        StructField("fee_id", LongType()),
+        StructField("run_id", StringType()),
+        StructField("position", IntegerType()),
+        StructField("ticker", StringType()),
+        StructField("fees", StringType()),
+    ]
+)
+
 TABLES = {
+    "fund_fees": FEES,
     "captures": CAPTURES,
     "fund_snapshots": SNAPSHOTS,
     "fund_payouts": PAYOUTS,

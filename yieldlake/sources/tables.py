@@ -37,6 +37,11 @@ def errors(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fund_errors")
 
 
+def fees(spark: SparkSession, root: str) -> DataFrame:
+    """Fee texts of runs older than the stored snapshots."""
+    return read_table(spark, root, "fund_fees")
+
+
 def watchlist(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "watchlist")
 
