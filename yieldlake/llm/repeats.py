@@ -37,14 +37,14 @@ from yieldlake.sources.store import materialize
 WIDTH = 200
 #: Differing stretches under one anchor that a suffix array takes; more are counted by window.
 CROWD = 10_000
-#: Bytes of stretches in one suffix array.
-ARRAY_BYTES = 1 << 22
+#: Bytes of text cut into stretches at a time, and bytes of stretches in one suffix array.
+SLICE_BYTES, ARRAY_BYTES = 1 << 18, 1 << 20
 
 
 def _stretches(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, data, offsets in T.chunks(batch.column(1)):
+            for row, _, data, offsets in T.chunks(batch.column(1), SLICE_BYTES):
                 found = stretches(data, offsets, width)
                 owner, base = found["owner"], offsets[found["owner"]]
                 ids = batch.column(0).take(pa.array(owner + row))
