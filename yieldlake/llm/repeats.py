@@ -153,13 +153,14 @@ def covered(docs: DataFrame, width: int = WIDTH, keep_first: bool = True) -> Dat
     """``doc_id`` and the byte ranges ``from`` to ``to`` that repeat; ranges may overlap."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = _stretches(texts, width)
-    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Dealt anew, so that the rows of a very common anchor can be split over tasks in the join.
+    often = found.groupBy("anchor").count().where("count > 1").select("anchor").repartition("anchor")
     shared = materialize(found.join(often, "anchor"), "stretches")
-    place = F.struct("doc_id", "first")
     kinds = shared.groupBy("anchor", "same").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
     kinds = materialize(kinds.select("anchor", "same", "copies", "one.*"), "kinds")
-    equal = shared.join(kinds.where("copies > 1").select("anchor", "same", F.struct("doc_id", "first").alias("earliest")), ["anchor", "same"])
-    equal = (equal.where(place != F.col("earliest")) if keep_first else equal).select("doc_id", F.col("first").alias("from"), (F.col("last") + width).alias("to"))
+    # All but the stretches that stay; with the place in the key, copies of one kind spread evenly.
+    staying = kinds if keep_first else kinds.where("copies = 1")
+    equal = shared.join(staying, ["anchor", "same", "doc_id", "first"], "left_anti").select("doc_id", F.col("first").alias("from"), (F.col("last") + width).alias("to"))
     differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = kinds.join(differing, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "kinds")).alias("parts"))
     cut = texts.join(wanted, "doc_id").select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("parts").alias("part"))
