@@ -19,6 +19,7 @@ from yieldlake.operators import metrics as M
 from yieldlake.operators import models as ML
 from yieldlake.operators import normalize as N
 from yieldlake.operators import quarantine as Q
+from yieldlake.operators import returns as RT
 from yieldlake.operators import summaries as S
 from yieldlake.plans import ingest as I
 from yieldlake.plans import report as R
@@ -338,6 +339,18 @@ def screen_turnover(spark: SparkSession, root: str) -> DataFrame:
     return H.screen_turnover(metrics_by_run(spark, root))
 
 
+def fund_total_return(spark: SparkSession, root: str) -> DataFrame:
+    return RT.fund_total_return(T.snapshots(spark, root), T.payouts(spark, root))
+
+
+def screen_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return RT.screen_backtest(T.snapshots(spark, root), T.payouts(spark, root), metrics_by_run(spark, root))
+
+
+def screen_reasons(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return RT.screen_reasons(T.snapshots(spark, root), T.payouts(spark, root), as_of)
+
+
 def payout_calendar(spark: SparkSession, root: str) -> DataFrame:
     return H.payout_calendar(T.snapshots(spark, root), T.payouts(spark, root))
 

@@ -210,7 +210,7 @@ def latest_snapshot_per_ticker(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _first_row_per_ticker(snapshots: DataFrame, cols: list[str]) -> DataFrame:
+def first_row_per_ticker(snapshots: DataFrame, cols: list[str]) -> DataFrame:
     pick = F.min(F.struct("position", *cols))
     g = snapshots.groupBy("run_id", "ticker").agg(pick.alias("s"))
     return g.select("run_id", "ticker", *[F.col(f"s.{c}").alias(c) for c in cols])
@@ -221,8 +221,8 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     latest = latest_run_id(snapshots)
     previous = snapshots.where(F.col("run_id") < latest).select(F.max("run_id")).scalar()
     cols = ["price", "holders", "dividend_yield"]
-    after = _first_row_per_ticker(snapshots.where(F.col("run_id") == latest), cols)
-    before = _first_row_per_ticker(snapshots.where(F.col("run_id") == previous), cols)
+    after = first_row_per_ticker(snapshots.where(F.col("run_id") == latest), cols)
+    before = first_row_per_ticker(snapshots.where(F.col("run_id") == previous), cols)
     b = before.select("ticker", *[F.col(c).alias(f"{c}_before") for c in cols])
     a = after.select("ticker", *[F.col(c).alias(f"{c}_after") for c in cols])
     j = b.join(a, "ticker", "inner")
@@ -245,7 +245,7 @@ def fund_type_changes(snapshots: DataFrame) -> DataFrame:
     Each ticker's runs are the runs holding a snapshot of it, in text order, with the
     least-position row per run; the window runs per ticker over those runs only.
     """
-    rows = _first_row_per_ticker(snapshots, ["fund_type", "sector"])
+    rows = first_row_per_ticker(snapshots, ["fund_type", "sector"])
     w = Window.partitionBy("ticker").orderBy("run_id")
     prev = rows.select(
         "ticker",
@@ -272,7 +272,7 @@ def sector_price_index(snapshots: DataFrame) -> DataFrame:
     """
     pair = ["fund_type", "sector"]
     runs = numbered_runs(snapshots)
-    rows = _first_row_per_ticker(snapshots, ["fund_type", "sector", "price"]).join(
+    rows = first_row_per_ticker(snapshots, ["fund_type", "sector", "price"]).join(
         runs.select("run_id", "run_no"), "run_id"
     )
     priced = rows.where(F.col("price").isNotNull() & (F.col("price") != 0))

@@ -112,7 +112,7 @@ def _sums() -> list[Column]:
     ]
 
 
-def _swings(stats: DataFrame) -> DataFrame:
+def swings(stats: DataFrame) -> DataFrame:
     # Counts stay exact as decimals up to a million million rows.
     total, n = F.col("total"), F.col("n").cast("decimal(12,0)")
     up = ratio(F.col("max_amount") * n - total, total)
@@ -145,7 +145,7 @@ def year_yield(snapshots: DataFrame, payouts: DataFrame, as_of=None) -> DataFram
 def payout_swing(payouts: DataFrame) -> DataFrame:
     """Per snapshot: (max - mean) / mean and (mean - min) / mean of its payouts; mean 0 absent."""
     stats = distinct_payouts(payouts).groupBy("snapshot_id").agg(*_sums())
-    return _swings(stats.where(F.col("total") != 0)).select("snapshot_id", "swing_up", "swing_down")
+    return swings(stats.where(F.col("total") != 0)).select("snapshot_id", "swing_up", "swing_down")
 
 
 METRIC_COLUMNS = [
@@ -179,7 +179,7 @@ def metrics(
         & F.col("year_sum").isNotNull()
         & (F.col("total") != 0)
     )
-    m = _swings(stats).join(priced, "snapshot_id", "inner")
+    m = swings(stats).join(priced, "snapshot_id", "inner")
     return m.select(
         "snapshot_id",
         "run_id",
