@@ -2,10 +2,10 @@
 
 Merging a piece of text repeatedly joins the adjacent pair of lowest merge rank.  The
 queue keeps one bucket of positions per rank and a two-level bitmap of 256-bit words over
-the ranks in use, so finding the next rank takes two find-first-set steps whatever the
-piece's length.  Positions form a linked list; an entry whose pair changed since it was queued
+the ranks in use, so finding the next rank takes two find-first-set steps however many
+positions wait.  Positions form a linked list; an entry whose pair changed since it was queued
 is stale and is skipped when it surfaces.  A piece of a million letters therefore costs
-little more per byte than a short word.
+little more per byte than a short word, and all new pieces of many texts go through one queue.
 
 ``encode`` and ``decode`` work row by row with no shuffle.  Null and empty texts have no
 tokens; repeated rows give repeated results; other columns of the input are not read.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 from pathlib import Path
 
@@ -28,37 +28,41 @@ from pyspark.sql import DataFrame
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of up to this many characters are remembered, up to this many pieces a worker.
 KEPT_CHARS, KEPT_PIECES = 48, 1_000_000
+#: Characters of text split in one go, and new pieces merged in one go: few enough for the processor's cache.
+TOGETHER, MERGED = 1 << 20, 2_000
 
 
 class RankQueue:
-    """Positions by rank; the lowest rank first and, within it, the leftmost position."""
+    """Positions by rank: the lowest rank comes first and, within it, the leftmost position."""
 
     def __init__(self, ranks: int):
         self.buckets: dict[int, list[int]] = {}
         self.used = [0] * (ranks // 256 + 1)
         self.top = 0
 
+    def add(self, rank: int, positions: list[int]) -> None:
+        """Open the bucket of a rank not in use; ``positions`` ascend."""
+        self.buckets[rank] = positions
+        self.used[rank >> 8] |= 1 << (rank & 255)
+        self.top |= 1 << (rank >> 8)
+
     def push(self, rank: int, position: int) -> None:
         if rank in self.buckets:
             heappush(self.buckets[rank], position)
         else:
-            self.buckets[rank] = [position]
-            self.used[rank >> 8] |= 1 << (rank & 255)
-            self.top |= 1 << (rank >> 8)
+            self.add(rank, [position])
 
-    def pop(self) -> tuple[int, int]:
-        top = self.top
-        word = (top & -top).bit_length() - 1
+    def lowest(self) -> int:
+        word = (self.top & -self.top).bit_length() - 1
         bits = self.used[word]
-        rank = word << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
+        return word << 8 | (bits & -bits).bit_length() - 1
+
+    def close(self, rank: int) -> None:
+        """Take an emptied bucket out of use."""
         del self.buckets[rank]
-        self.used[word] = bits = bits & (bits - 1)
-        if not bits:
-            self.top = top & (top - 1)
-        return rank, bucket[0]
+        self.used[rank >> 8] ^= 1 << (rank & 255)
+        if not self.used[rank >> 8]:
+            self.top ^= 1 << (rank >> 8)
 
 
 class ByteBpe(dict):
@@ -67,61 +71,95 @@ class ByteBpe(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
-        self.longest = max(map(len, ranks), default=1)
         self.queue = RankQueue(max(ranks.values(), default=0) + 1)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one piece."""
-        if (known := self.ranks.get(piece)) is not None:
-            return [known]
-        ranks, queue, longest = self.ranks, self.queue, self.longest
-        size = len(piece)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pair = [ranks.get(piece[i : i + 2], -1) for i in range(size - 1)] + [-1]
-        for i, rank in enumerate(pair):
-            if rank >= 0:
-                queue.push(rank, i)
+        self.single = np.array([ranks[bytes([x])] for x in range(256)])
+        self.double = np.array([ranks.get(bytes([x, y]), -1) for x in range(256) for y in range(256)])
+
+    def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """The ids of each piece.  All pieces, none of them empty, share one queue."""
+        data, ranks, queue = b"".join(pieces), self.ranks, self.queue
+        size, ends = len(data), np.cumsum([len(piece) for piece in pieces])
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        pairs = np.append(self.double[codes[:-1] << 8 | codes[1:]], -1)
+        pairs[ends - 1] = -1
+        order = np.argsort(pairs, kind="stable")[np.count_nonzero(pairs < 0) :]
+        found, first = np.unique(pairs[order], return_index=True)
+        for rank, positions in zip(found.tolist(), np.split(order, first[1:]), strict=False):
+            queue.add(rank, positions.tolist())
+        opens = bytearray(size + 1)
+        np.frombuffer(opens, np.uint8)[np.append(ends, 0)] = 1
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        pair, token = pairs.tolist(), self.single[codes].tolist()
         while queue.top:
-            rank, i = queue.pop()
-            if pair[i] != rank:
-                continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            pair[gone] = -1
-            if end < size:
+            rank = queue.lowest()
+            bucket, lower = queue.buckets[rank], False
+            while bucket and not lower:
+                i = heappop(bucket)
+                if pair[i] != rank:
+                    continue
+                gone = after[i]
+                end = after[i] = after[gone]
                 before[end] = i
-            for at in (i, before[i]):
-                if at >= 0:
-                    middle = after[at]
-                    stop = after[middle] if middle < size else at + longest + 1
-                    new = ranks.get(piece[at:stop], -1) if stop - at <= longest else -1
-                    if new >= 0 and new != pair[at]:
-                        queue.push(new, at)
-                    pair[at] = new
-        out, i = [], 0
-        while i < size:
-            out.append(ranks[piece[i : after[i]]])
-            i = after[i]
-        return out
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.merge(piece.encode()), "<u4").tobytes()
-        if len(piece) <= KEPT_CHARS:
-            if len(self) >= KEPT_PIECES:
-                self.clear()
-            self[piece] = ids
+                token[i], token[gone], pair[gone] = rank, -1, -1
+                pair[i] = new = -1 if opens[end] else ranks.get(data[i : after[end]], -1)
+                if new >= 0:
+                    queue.push(new, i)
+                    lower = new < rank
+                if not opens[i]:
+                    left = before[i]
+                    pair[left] = new = ranks.get(data[left:end], -1)
+                    if new >= 0:
+                        queue.push(new, left)
+                        lower = lower or new < rank
+            if not bucket:
+                queue.close(rank)
+        ids = np.array(token)
+        cuts = np.append(0, np.cumsum(ids >= 0)[ends - 1]) * 4
+        joined = ids[ids >= 0].astype("<u4").tobytes()
+        return [joined[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+
+    def _meet(self, pieces: set[str]) -> list[str]:
+        """Encode pieces not met before; those too long to be remembered are returned."""
+        if len(self) >= KEPT_PIECES:
+            self.clear()
+        new = [(piece, piece.encode()) for piece in pieces.difference(self)]
+        whole = {piece: self.ranks[code].to_bytes(4, "little") for piece, code in new if code in self.ranks}
+        rest = [(piece, code) for piece, code in new if piece not in whole]
+        self.update(whole)
+        for at in range(0, len(rest), MERGED):
+            names, codes = zip(*rest[at : at + MERGED], strict=True)
+            self.update(zip(names, self.merge(codes), strict=True))
+        return [piece for piece, _ in new if len(piece) > KEPT_CHARS]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """All ids of each text as little-endian unsigned 32-bit integers."""
+        pieces = [self.split.findall(text) for text in texts]
+        long = self._meet(set().union(*pieces))
+        ids = [b"".join(map(self.__getitem__, found)) for found in pieces]
+        for piece in long:
+            del self[piece]
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """All ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.split.findall(text)))
-
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def _together(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column in order, null as empty, ``TOGETHER`` characters or one text at a time."""
+    texts, size = [], 0
+    for value in column:
+        text = value.as_py() or ""
+        if texts and size + len(text) > TOGETHER:
+            yield texts
+            texts, size = [], 0
+        texts.append(text)
+        size += len(text)
+    if texts:
+        yield texts
+
+
 _LOADED: dict[str, ByteBpe] = {}
 
 
@@ -145,7 +183,7 @@ def encode(docs: DataFrame, rank_file: str | Path) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(lines.value)
         for batch in batches:
-            ids = [bpe.encode(text or "") for text in batch.column(1).to_pylist()]
+            ids = [x for texts in _together(batch.column(1)) for x in bpe.encode(texts)]
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
 
