@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame
 #: How texts are split before merging: contractions, letters, digits, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of up to this many characters are remembered, up to this many pieces a worker.
-KEPT_CHARS, KEPT_PIECES = 48, 1_000_000
+KEPT_CHARS, KEPT_PIECES = 48, 250_000
 #: Characters of text split in one go, and new pieces merged in one go: few enough for the processor's cache.
-TOGETHER, MERGED = 1 << 20, 2_000
+TOGETHER, MERGED = 1 << 18, 2_000
+#: Rows decoded before they are handed on.
+DECODED = 256
 
 
 class RankQueue:
@@ -183,9 +185,12 @@ def encode(docs: DataFrame, rank_file: str | Path) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(lines.value)
         for batch in batches:
-            ids = [x for texts in _together(batch.column(1)) for x in bpe.encode(texts)]
-            counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+            first = 0
+            for texts in _together(batch.column(1)):
+                ids = bpe.encode(texts)
+                counts = pa.array([len(x) // 4 for x in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ids)), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+                first += len(ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary")
@@ -198,8 +203,10 @@ def decode(tokens: DataFrame, rank_file: str | Path) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(lines.value)
         for batch in batches:
-            texts = [bpe.decode(ids or b"") for ids in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "n_tokens", "ids", "decoded"])
+            for first in range(0, len(batch), DECODED):
+                part = batch.slice(first, DECODED)
+                texts = [bpe.decode(ids.as_py() or b"") for ids in part.column(2)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "n_tokens", "ids", "decoded"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     return tokens.select("doc_id", "n_tokens", "ids").mapInArrow(
