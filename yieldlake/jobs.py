@@ -212,11 +212,12 @@ def payout_explode(spark: SparkSession, root: str) -> DataFrame:
 # the stored history; pass ``store`` to work on an existing store instead.
 
 
-def _store_with_history(spark: SparkSession, root: str, store: str | None) -> str:
+def _store_with_history(spark: SparkSession, root: str, store: str | None, *names: str) -> str:
+    """``store``, or a new one holding the stored tables of these ``names`` (all if none is given)."""
     if store is not None:
         return store
     store = ST.new_store(spark)
-    ST.import_history(spark, root, store)
+    ST.import_history(spark, root, store, names or (ST.SNAPSHOTS, ST.PAYOUTS, ST.ERRORS))
     return store
 
 
@@ -227,19 +228,19 @@ def ingest_run(spark: SparkSession, root: str, store: str | None = None) -> Data
 
 
 def snapshot_append(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    store = _store_with_history(spark, root, store)
+    store = _store_with_history(spark, root, store, ST.SNAPSHOTS)
     I.ingest_into(spark, T.captures(spark, root), store)
     return ST.read_store(spark, store)[0]
 
 
 def payout_append(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    store = _store_with_history(spark, root, store)
+    store = _store_with_history(spark, root, store, ST.SNAPSHOTS, ST.PAYOUTS)
     I.ingest_into(spark, T.captures(spark, root), store)
     return ST.read_store(spark, store)[1]
 
 
 def error_append(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    store = _store_with_history(spark, root, store)
+    store = _store_with_history(spark, root, store, ST.ERRORS)
     I.ingest_into(spark, T.captures(spark, root), store)
     return ST.read_store(spark, store)[2]
 
@@ -253,7 +254,7 @@ def history_upsert_run(spark: SparkSession, root: str, store: str | None = None)
 
 def ingest_resume(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Skip captured runs the store fully covers; ingest the others again, whole."""
-    store = _store_with_history(spark, root, store)
+    store = _store_with_history(spark, root, store, ST.SNAPSHOTS, ST.ERRORS)
     return I.resume_into(spark, T.captures(spark, root), store)
 
 

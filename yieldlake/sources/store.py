@@ -46,9 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path in the folder that holds all tables this application writes for itself.
+
+    The folder is ``<checkpoint folder>/yieldlake/<application id>``; results may still be
+    read from it, so it is for the user to delete, once they are saved elsewhere.
+    """
+    return f"{checkpoint_root(spark)}/yieldlake/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+
+
 def new_store(spark: SparkSession) -> str:
     """A fresh, empty store folder under the session's checkpoint folder."""
-    return f"{checkpoint_root(spark)}/yieldlake-store-{uuid.uuid4().hex}"
+    return scratch_path(spark, "store")
 
 
 def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
@@ -59,15 +68,20 @@ def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
     columnar and compressed.  Later stages read only the columns they use.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/yieldlake-{name}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def write_runs(df: DataFrame, store: str, name: str) -> None:
-    """Replace the partitions of the runs present in ``df``; keep every other run."""
+    """Replace the partitions of the runs present in ``df``; keep every other run.
+
+    Rows are grouped by run first, so that the number of files follows the size of each run;
+    adaptive execution splits large runs and joins small ones.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col("run_id"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .parquet(T.table_path(store, name))
@@ -91,11 +105,15 @@ def clear_runs(
     """Empty the partitions of ``run_ids`` in one store table; other runs are untouched.
 
     Uses a static-partition ``INSERT OVERWRITE`` of no rows through a table definition
-    over the folder that exists only for this call (dropping it leaves the data).
+    over the folder that exists only for this call (dropping it leaves the data).  Runs
+    that the table doesn't hold need no work.
     """
+    schema, path = schema or schemas.TABLES[name], T.table_path(store, name)
+    if not run_ids or not exists(spark, path):
+        return
+    run_ids = sorted(_runs_of(spark.read.schema(schema).parquet(path).where(F.col("run_id").isin(run_ids))))
     if not run_ids:
         return
-    schema = schema or schemas.TABLES[name]
     data = [f for f in schema.fields if f.name != "run_id"]
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
     tag = uuid.uuid4().hex
@@ -103,7 +121,7 @@ def clear_runs(
     spark.createDataFrame([], schema).select(*[f.name for f in data]).createOrReplaceTempView(view)
     spark.sql(
         f"CREATE TABLE {table} ({columns}, run_id string) USING parquet PARTITIONED BY (run_id) "
-        f"LOCATION {_sql_text(T.table_path(store, name))}"
+        f"LOCATION {_sql_text(path)}"
     )
     try:
         for run_id in run_ids:
@@ -153,10 +171,13 @@ def publish(
             clear_runs(spark, store, name, sorted(set(runs) - have))
 
 
-def import_history(spark: SparkSession, source_root: str, store: str) -> None:
-    """Copy stored tables kept as plain Parquet into a run-partitioned store."""
+def import_history(
+    spark: SparkSession, source_root: str, store: str, names: tuple[str, ...] = (SNAPSHOTS, PAYOUTS, ERRORS)
+) -> None:
+    """Copy the ``names`` tables kept as plain Parquet into a run-partitioned store; others start empty."""
     snaps, pays, errs = T.history(spark, source_root)
-    publish(store, snaps, payouts_with_run(pays, snaps), errs)
+    copied = {SNAPSHOTS: snaps, PAYOUTS: payouts_with_run(pays, snaps), ERRORS: errs}
+    publish(store, *(rows.where(F.lit(name in names)) for name, rows in copied.items()))
 
 
 def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -44,7 +44,7 @@ OUTCOME_SCHEMA = StructType(
 def landed(spark: SparkSession, landing: str) -> DataFrame:
     if not ST.exists(spark, landing):
         return spark.createDataFrame([], schemas.CAPTURES)
-    return spark.read.parquet(landing).select(*schemas.CAPTURES.fieldNames())
+    return spark.read.schema(schemas.CAPTURES).parquet(landing)
 
 
 def ready_runs(captures: DataFrame) -> DataFrame:
@@ -78,8 +78,8 @@ def ingest_runs(spark: SparkSession, captures: DataFrame, store: str) -> None:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: str, store: str) -> None:
     batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{landing}/batch_id={batch_id}")
-    touched = batch.select("run_id").distinct()
-    pages = landed(spark, landing).join(touched, "run_id", "left_semi")
+    touched = [r.run_id for r in landed(spark, f"{landing}/batch_id={batch_id}").select("run_id").distinct().collect()]
+    pages = landed(spark, landing).where(F.col("run_id").isin(touched))
     ready = ready_runs(pages)
     ingest_runs(spark, pages.join(ready, "run_id", "left_semi"), store)
 

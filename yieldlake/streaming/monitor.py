@@ -17,15 +17,17 @@ def capture_counts(captures: DataFrame) -> DataFrame:
     """Per run: listing pages, detail pages, failed fetches and HTML bytes, repeats once.
 
     Exact repeats share (run_id, url), so the stateful de-duplication keeps one key per
-    page; the per-run aggregate that follows holds one row per run.
+    page; the per-run aggregate that follows holds one row per run.  Page sizes are taken
+    first, so no markup is shuffled.
     """
-    pages = captures.dropDuplicates(["run_id", "url"])
+    sizes = captures.select("run_id", "url", "kind", F.octet_length("html").alias("bytes"))
+    pages = sizes.dropDuplicates(["run_id", "url"])
     detail = F.col("kind") == "detail"
     return pages.groupBy("run_id").agg(
         F.sum(F.when(F.col("kind") == "listing", 1).otherwise(0)).cast("long").alias("listing_pages"),
         F.sum(F.when(detail, 1).otherwise(0)).cast("long").alias("detail_pages"),
-        F.sum(F.when(detail & F.col("html").isNull(), 1).otherwise(0)).cast("long").alias("failed_fetches"),
-        F.coalesce(F.sum(F.octet_length("html")), F.lit(0)).cast("long").alias("html_bytes"),
+        F.sum(F.when(detail & F.col("bytes").isNull(), 1).otherwise(0)).cast("long").alias("failed_fetches"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("html_bytes"),
     )
 
 
