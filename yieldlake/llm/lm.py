@@ -132,10 +132,21 @@ def _fit(trainer: gru.Trainer, model: Model, column: pa.Array) -> int:
     return seen
 
 
+def _first_texts(texts: DataFrame) -> list[str]:
+    """``FIRST_TEXTS`` different texts at most, those of lowest hash.
+
+    The hashes are cut first, so that tasks send no texts to the driver but the chosen ones.
+    """
+    placed = texts.where("text is not null").select(F.xxhash64("text").alias("place"), "text")
+    lowest = placed.select("place").distinct().orderBy("place").limit(FIRST_TEXTS)
+    last = lowest.agg(F.max("place")).first()[0]
+    chosen = placed.where(F.col("place") <= F.lit(last)).dropDuplicates(["text"]).collect()
+    return [r.text for r in sorted(chosen)]
+
+
 def _train(texts: DataFrame, model: Model) -> dict[str, np.ndarray]:
-    chosen = texts.select("text").where("text is not null").orderBy(F.xxhash64("text"), "text").limit(FIRST_TEXTS)
     trainer = gru.Trainer(model.weights, 0.01)
-    sample = pa.array([r.text for r in chosen.collect()], pa.string())
+    sample = pa.array(_first_texts(texts), pa.string())
     for _ in range(3):
         _fit(trainer, model, sample)
     model.weights = trainer.w
