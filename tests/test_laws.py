@@ -133,3 +133,22 @@ def test_approximate_queries_stay_within_their_bounds(spark):
     freq = {r.paid_on: r.approx_rows for r in jobs.approx_frequent_paydays(spark, root).collect()}
     assert {d for d, n in counts.items() if n >= 0.002 * total} <= set(freq)
     assert all(counts[d] >= 0.001 * total and counts[d] - 0.001 * total <= freq[d] <= counts[d] for d in freq)
+
+
+def test_appended_tables_keep_every_stored_row_and_add_the_new_ones(spark):
+    root = sf_dir(SMALL)
+    outcomes = jobs.ingest_run(spark, root).collect()
+    added = {
+        "fund_snapshots": sum(r.outcome == "snapshot" for r in outcomes),
+        "fund_errors": sum(r.outcome == "error" for r in outcomes),
+        "fund_payouts": sum(r.payouts or 0 for r in outcomes),
+    }
+    appends = {"fund_snapshots": jobs.snapshot_append, "fund_errors": jobs.error_append, "fund_payouts": jobs.payout_append}
+    for table, append in appends.items():
+        result = append(spark, root)
+        stored = spark.read.parquet(f"{root}/{table}.parquet").select(result.columns)
+        assert stored.exceptAll(result).isEmpty()
+        assert result.count() == stored.count() + added[table]
+        if table != "fund_payouts":
+            key = table.removeprefix("fund_").removesuffix("s") + "_id"
+            assert result.select(key).distinct().count() == result.count()
