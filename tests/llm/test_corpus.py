@@ -51,6 +51,17 @@ def test_groups_equal_a_comparison_of_all_pairs(docs, rows):
     assert {tuple(r) for r in found} == {(i, len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_an_original_joins_hundreds_of_copies_that_are_unlike_one_another(spark):
+    """Made-up copies, each with 9 of 400 words changed: 80% like the original, about 65% like one another."""
+    original = prose(400).split()
+    texts = [original]
+    for i in range(600):
+        changed = set(rand.sample(range(400), 9))
+        texts.append([f"new{i}" if k in changed else word for k, word in enumerate(original)])
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts, 1)], "doc_id long, text string").repartition(3)
+    assert {r.component_id for r in near.groups(frame).collect()} == {1}
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_passages_equal_a_search_for_every_string(docs, rows, keep_first, crowd, monkeypatch):

@@ -12,6 +12,12 @@ share at least three quarters of their union, and linked documents form groups.
 3. Candidates of the first trees are compared on their full sets and joined into groups.
    Of all other candidates, only those between different groups are left to compare, and
    those whose signatures are far below the threshold are not.
+4. Where more nodes share a tree's four values than the neighbours cover, rounds go on:
+   pivots of the region, those with most links first, meet all its other nodes outside
+   their group, by signature and then on full sets.  Each round takes many times more pivots
+   than all before, and a region is done when the nodes that weren't pivots are one group.
+   So an original joins all its copies, however many there are and however little
+   they are like one another.
 
 The order is range-partitioned, so a region with a large share of all nodes is spread over
 tasks.  Null texts and texts without words have an empty set and are linked with nothing.
@@ -24,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlake.llm import text as T
@@ -37,6 +43,8 @@ TREES, DEPTH = 32, 4
 EARLY, BESIDE = 2, 3
 #: Signature likeness below which full sets can't reach the threshold: four standard errors under it.
 LEAST_LIKE = 0.59
+#: Nodes of a crowded region that meet others at a time, and how many times more pivots each round reaches.
+BLOCK, MORE = 256, 16
 SEEDS = np.random.default_rng(20).integers(1, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -132,6 +140,69 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined.select("a", "b", "trees_a", "trees_b").mapInArrow(run, "a long, b long")
 
 
+def crowds(nodes: DataFrame, met: DataFrame, links: DataFrame) -> DataFrame:
+    """``tree``, ``prefix``, ``node`` and ``place`` in regions of several groups that neighbours don't cover."""
+    rows = nodes.withColumnRenamed("doc_id", "node").join(met, "node").select("node", "root", F.posexplode("trees").alias("tree", "prefix"))
+    several = F.min("root") < F.max("root")
+    many = rows.groupBy("tree", "prefix").agg((several & (F.count("*") > BESIDE + 1)).alias("many")).where("many").drop("many")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    order = Window.partitionBy("tree", "prefix").orderBy(F.desc_nulls_last("links"), F.xxhash64("node"), "node")
+    members = rows.join(many, ["tree", "prefix"]).join(degrees, "node", "left")
+    return members.select("tree", "prefix", "node", (F.row_number().over(order) - 1).alias("place"))
+
+
+def _met_by_pivots(members: DataFrame, nodes: DataFrame, end: int) -> DataFrame:
+    """Likely pairs of different groups, of a node placed before ``end`` and one after it in the region.
+
+    Two nodes may share several regions; they meet in that of the first tree.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(column: pa.Array, i: int) -> tuple[np.ndarray, ...]:
+            rows = column.slice(i, 1).flatten()
+            place, node, root = (rows.field(k).to_numpy() for k in range(3))
+            return place, node, root, rows.field(3).flatten().to_numpy().reshape(-1, TREES)
+
+        for batch in batches:
+            for i, tree in enumerate(batch.column(0).to_numpy()):
+                (place_a, a, root_a, trees_a), (place_b, b, root_b, trees_b) = block(batch.column(1), i), block(batch.column(2), i)
+                left, right = np.nonzero((place_a[:, None] < place_b) & (root_a[:, None] != root_b))
+                first = (trees_a[left] == trees_b[right]).argmax(axis=1) == tree
+                left, right = left[first], right[first]
+                halves = (np.ascontiguousarray(t).view(np.uint16) for t in (trees_a, trees_b))
+                like = np.equal(*(h[k] for h, k in zip(halves, (left, right), strict=True))).mean(axis=1) >= LEAST_LIKE
+                yield pa.RecordBatch.from_arrays([pa.array(a[left[like]]), pa.array(b[right[like]])], ["a", "b"])
+
+    signed = members.join(nodes.withColumnRenamed("doc_id", "node"), "node").withColumn("block", F.floor(F.col("place") / BLOCK))
+    packed = lambda rows, name: rows.groupBy("tree", "prefix", F.col("block").alias(f"block_{name}")).agg(F.collect_list(F.struct("place", "node", "root", "trees")).alias(name))
+    met = packed(signed.where(F.col("place") < end), "pivots").join(packed(signed, "others"), ["tree", "prefix"]).where("block_pivots <= block_others")
+    return met.select("tree", "pivots", "others").mapInArrow(run, "a long, b long")
+
+
+def _regrouped(met: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` once ``links`` have joined groups."""
+    root = lambda c: met.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
+    moves = components(links.join(root("a"), "a").join(root("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moves = moves.select(F.col("node").alias("root"), F.col("root").alias("further"))
+    return materialize(met.join(moves, "root", "left").select("node", F.coalesce("further", "root").alias("root")), "groups")
+
+
+def uncrowded(nodes: DataFrame, met: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """``met`` (``node`` and ``root``) with the groups joined that crowded regions kept apart."""
+    members = materialize(crowds(nodes, met, links), "crowds")
+    start, end = 0, 1
+    while True:
+        left = members.where(F.col("place") >= start).join(met, "node")
+        apart = left.groupBy("tree", "prefix").agg((F.min("root") < F.max("root")).alias("apart")).where("apart").drop("apart")
+        left = materialize(left.join(apart, ["tree", "prefix"]), "apart")
+        if left.isEmpty():
+            return met
+        found = materialize(linked(materialize(_met_by_pivots(left, nodes, end), "likely"), texts), "links")
+        if not found.isEmpty():
+            met = _regrouped(met, found)
+        start, end = end, end * MORE
+
+
 def groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` (whether it is that one)."""
     signed = materialize(signatures(docs), "signatures")
@@ -146,7 +217,9 @@ def groups(docs: DataFrame) -> DataFrame:
     apart = pairs.where(F.col("tree") >= EARLY).join(root("a"), "a", "left").join(root("b"), "b", "left")
     apart = apart.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     late = materialize(linked(materialize(_likely(apart, nodes), "likely"), texts), "links")
-    joined = components(early.unionByName(late))
+    links = early.unionByName(late)
+    alone = nodes.select(F.col("doc_id").alias("node")).join(components(links), "node", "left")
+    joined = uncrowded(nodes, materialize(alone.select("node", F.coalesce("root", "node").alias("root")), "groups"), links, texts)
     rooted = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("kind")).alias("kind"))
     rooted = rooted.join(kinds.select("kind", "node"), "kind", "left").join(joined, "node", "left").withColumn("group", F.coalesce("root", "node"))
     smallest = rooted.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
