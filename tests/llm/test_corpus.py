@@ -97,6 +97,14 @@ def test_mix_reaches_targets_within_three_readings(docs, spark):
     assert mixing.taken(docs.limit(0)).count() == 0
 
 
+def test_small_sources_reach_their_targets_in_a_large_mix(spark):
+    sizes = [(0, "large", 2_000_000, "=large")] + [(i, f"s{i}", 30, f"=s{i}") for i in range(1, 41)]
+    frame = spark.createDataFrame(sizes, "doc_id long, source string, size long, stream string")
+    pieces = mixing.mix(frame, mixing.targets(frame, lambda place: place * 0 + 1)).where("doc_id > 0").collect()
+    taken = {i: sum(r.words for r in pieces if r.doc_id == i) for i in range(1, 41)}
+    assert set(taken.values()) == {90} and len({r.slot for r in pieces}) == 40
+
+
 def test_token_ids_equal_the_tokenizer_library(docs, rows):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, jobs.rank_file().read_bytes().splitlines())}
     library = tiktoken.Encoding("plain", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -78,8 +78,9 @@ def _running(rows: DataFrame, size: Column, order: list[Column | str]) -> DataFr
 def schedule(sources: DataFrame, words: int, block: int = BLOCK_WORDS) -> DataFrame:
     """``slot``, ``stream`` and ``rank``: which source each slot reads, and which of its blocks.
 
-    The schedule runs a quarter beyond the words wanted, so that small sources reach their
-    targets too; ``pieces`` leaves the slots of sources that are done unused.
+    The schedule runs a quarter beyond the words wanted, and ``mix`` leaves the slots of
+    sources that are done unused.  Blocks that a source still lacks for its target, as a
+    small one may, get slots of their own after the others.
     """
     slots = words * 5 // (4 * block) + 256
     high, low = F.shiftright("slot", 20), F.col("slot").bitwiseAND(F.lit((1 << 20) - 1))
@@ -89,7 +90,13 @@ def schedule(sources: DataFrame, words: int, block: int = BLOCK_WORDS) -> DataFr
     shares = sources.where("target > 0").select("stream", "low", "high", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))).alias("cell"))
     dealt = points.withColumn("cell", cell(F.col("point"))).join(shares, "cell").where("point >= low and point < high")
     ranged = dealt.select("slot", "stream", F.floor(F.col("slot") / F.lit(max(slots / RANGES, 1.0))).alias("range"))
-    return _running(ranged, F.lit(1), ["slot"]).select("slot", "stream", F.col("start").alias("rank"))
+    ranked = _running(ranged, F.lit(1), ["slot"]).select("slot", "stream", F.col("start").alias("rank"))
+    lacking = sources.join(dealt.groupBy("stream").agg(F.count("*").alias("got")), "stream", "left")
+    lacking = lacking.select("stream", F.coalesce("got", F.lit(0)).alias("got"), F.ceil(F.col("target") / block).alias("wanted")).where("got < wanted")
+    before = F.sum(F.col("wanted") - F.col("got")).over(Window.partitionBy(F.lit(0)).orderBy("stream").rowsBetween(Window.unboundedPreceding, -1))
+    lacking = lacking.withColumn("slot", slots + F.coalesce(before, F.lit(0)) - F.col("got"))
+    added = lacking.select("slot", "stream", F.explode(F.sequence("got", F.col("wanted") - 1)).alias("rank"))
+    return ranked.unionByName(added.withColumn("slot", F.col("slot") + F.col("rank")))
 
 
 def mix(sizes: DataFrame, sources: DataFrame, block: int = BLOCK_WORDS, epochs: int = EPOCHS) -> DataFrame:
