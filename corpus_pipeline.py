@@ -20,25 +20,38 @@ def good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return quality.keep(docs, quality.learn(docs, jobs.quality_ratings(labels)))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``key``, a number of its own for every row in order of ids, as ids may repeat or be null."""
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return materialize(ordered.withColumn("key", F.monotonically_increasing_id()), "keyed")
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """Texts with their keys as ids."""
+    return docs.select(F.col("key").alias("doc_id"), "text")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of every near-duplicate group, and all that are in none."""
-    staying = near.groups(docs).where("kept").select(F.col("doc_id").alias("staying"))
-    return docs.join(staying, docs["doc_id"].eqNullSafe(staying["staying"]), "left_semi")
+    rows = keyed(docs)
+    staying = near.groups(by_key(rows)).where("kept").select(F.col("doc_id").alias("key"))
+    return rows.join(staying, "key", "left_semi").select(*docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without the passages of 200 bytes or more that stand earlier in the corpus."""
-    left = repeats.remove(docs, characters=True).select(F.col("doc_id").alias("id"), F.col("kept").cast("string").alias("kept"))
-    rest = docs.drop("text", "n_chars")
-    joined = rest.join(left, rest["doc_id"].eqNullSafe(left["id"]))
-    return joined.withColumns({"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}).select(*docs.columns)
+    rows = keyed(docs)
+    left = repeats.remove(by_key(rows), characters=True).select(F.col("doc_id").alias("key"), F.col("kept").cast("string").alias("text"))
+    joined = rows.drop("text", "n_chars").join(left, "key")
+    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document as often as the mix takes it, to the nearest whole time; some not at all."""
-    taken = mixing.taken(docs).where("taken > 0").select(F.col("doc_id").alias("id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    joined = docs.join(taken.where("times > 0"), docs["doc_id"].eqNullSafe(taken["id"]))
-    return joined.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    rows = keyed(docs)
+    taken = mixing.ordered(rows, "key").where("words > 0").groupBy("key", "size").agg(F.sum("words").alias("taken"))
+    times = taken.select("key", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
+    return rows.join(times, "key").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

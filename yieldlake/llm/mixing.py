@@ -31,10 +31,10 @@ GOLDEN = (5**0.5 - 1) / 2
 GOLDEN_HIGH = (1 << 20) * 6180339887498948482 % 10**19 / 10**19
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` in words; ``stream`` is the source as a key without nulls."""
+def measured(docs: DataFrame, *keys: str) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` in words and ``keys``; ``stream`` is the source as a key without nulls."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select("doc_id", "source", size.alias("size"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("stream"))
+    return docs.select("doc_id", "source", size.alias("size"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("stream"), *keys)
 
 
 def targets(sizes: DataFrame, weight: Callable[[Column], Column], epochs: int = EPOCHS) -> DataFrame:
@@ -99,20 +99,20 @@ def schedule(sources: DataFrame, words: int, block: int = BLOCK_WORDS) -> DataFr
     return ranked.unionByName(added.withColumn("slot", F.col("slot") + F.col("rank")))
 
 
-def mix(sizes: DataFrame, sources: DataFrame, block: int = BLOCK_WORDS, epochs: int = EPOCHS) -> DataFrame:
+def mix(sizes: DataFrame, sources: DataFrame, *keys: str, block: int = BLOCK_WORDS, epochs: int = EPOCHS) -> DataFrame:
     """The training order: which words of which document each slot takes.
 
     One row per document and slot with ``slot``, ``doc_id``, ``first_word`` (from 0) and
     ``words``; a document that isn't taken has one row without a slot.  ``sizes`` comes
     from ``measured`` and ``sources`` from ``targets``.  ``stream``, ``range`` and ``row``
-    tell rows with the same id apart.
+    tell rows with the same id apart, as do ``keys``, further columns of ``sizes``.
     """
     mixed = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("order"))
     rows = sizes.withColumn("order", mixed).withColumn("range", F.floor(F.col("order") / (2**64 // RANGES)))
-    placed = _running(rows, F.col("size"), ["order", "doc_id", "size"]).join(sources, "stream")
+    placed = _running(rows, F.col("size"), ["order", "doc_id", "size", *keys]).join(sources, "stream")
     words = (sources.agg(F.first("total")).first()[0] or 0)
     again = F.explode_outer(F.filter(F.transform(F.sequence(F.lit(0), F.lit(epochs - 1)), lambda e: e * F.col("source_size") + F.col("start")), lambda at: (at < F.col("target")) & (F.col("size") > 0)))
-    copies = placed.select("stream", "range", "row", "doc_id", "size", "source_size", "target", again.alias("from"))
+    copies = placed.select("stream", "range", "row", "doc_id", "size", "source_size", "target", again.alias("from"), *keys)
     to = F.least(F.col("from") + F.col("size"), F.floor(F.col("target")))
     blocks = F.sequence(F.floor(F.col("from") / block), F.floor(F.greatest(to - 1, F.col("from")) / block))
     cut = copies.withColumn("to", to).withColumn("rank", F.explode_outer(blocks))
@@ -121,13 +121,17 @@ def mix(sizes: DataFrame, sources: DataFrame, block: int = BLOCK_WORDS, epochs:
     first = F.greatest(F.col("from"), F.col("rank") * block)
     taken = F.when(F.col("slot").isNotNull(), F.greatest(F.least(F.col("to"), (F.col("rank") + 1) * block) - first, F.lit(0)))
     return pieces.select(
-        "slot", "stream", "range", "row", "doc_id", "size", "source_size", "target", (first - F.col("from")).alias("first_word"), F.coalesce(taken, F.lit(0)).cast("long").alias("words")
+        "slot", "stream", "range", "row", "doc_id", "size", "source_size", "target", (first - F.col("from")).alias("first_word"), F.coalesce(taken, F.lit(0)).cast("long").alias("words"), *keys
     )
 
 
-def taken(docs: DataFrame, weight: Callable[[Column], Column] = lambda place: place % 3 + 1) -> DataFrame:
+def ordered(docs: DataFrame, *keys: str, weight: Callable[[Column], Column] = lambda place: place % 3 + 1) -> DataFrame:
+    """The training order of ``docs``, as ``mix`` gives it."""
+    sizes = materialize(measured(docs, *keys), "sizes")
+    return mix(sizes, materialize(targets(sizes, weight), "sources"), *keys)
+
+
+def taken(docs: DataFrame) -> DataFrame:
     """How many words the mix takes of every document, repeats counted, with its source's target."""
-    sizes = materialize(measured(docs), "sizes")
-    sources = materialize(targets(sizes, weight), "sources")
     kept = ["doc_id", "size", "source_size", "target"]
-    return mix(sizes, sources).groupBy("stream", "range", "row", *kept).agg(F.sum("words").alias("taken")).select(*kept, "taken")
+    return ordered(docs).groupBy("stream", "range", "row", *kept).agg(F.sum("words").alias("taken")).select(*kept, "taken")
