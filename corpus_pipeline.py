@@ -47,11 +47,14 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document as often as the mix takes it, to the nearest whole time; some not at all."""
+    """Documents in training order, each as often as the mix reads it; a source's last reading ends at its target."""
     rows = keyed(docs)
-    taken = mixing.ordered(rows, "key").where("words > 0").groupBy("key", "size").agg(F.sum("words").alias("taken"))
-    times = taken.select("key", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
-    return rows.join(times, "key").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    pieces = mixing.ordered(rows, "key").where("words > 0")
+    readings = pieces.groupBy("key", "size", "from").agg(F.min("slot").alias("slot"), F.sum("words").cast("int").alias("words"))
+    ends = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(ends, 1, F.col("words")), "")).otherwise(F.col("text"))
+    joined = rows.join(readings, "key").withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
+    return joined.orderBy("slot", "from", "key").select(*docs.columns)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

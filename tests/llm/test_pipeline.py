@@ -26,3 +26,13 @@ def test_rows_that_repeat_an_id_or_have_none_count_one_by_one(spark):
     assert len(left) == 6 and sorted(((r.doc_id, r.text) for r in left if r.text), key=str) == one
     mixed = corpus_pipeline.mixed_sources(spark, docs, "").collect()
     assert sorted(((r.doc_id, r.text) for r in mixed), key=str) == sorted(texts, key=str)
+
+
+def test_a_source_of_one_long_text_is_cut_at_its_target_and_rows_follow_the_schedule(spark):
+    """Made-up texts: sources a and b weigh 1 and 2, so of 2000 words each, a gives 1333 and b 2666."""
+    long = {"a": words(4, 2000).replace(" ", " \n"), "b": words(5, 2000)}
+    docs = spark.createDataFrame([(i, t, s, len(t)) for i, (s, t) in enumerate(long.items())], DOCS)
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    assert sorted((r.source, len(r.text.split())) for r in mixed) == [("a", 1333), ("b", 666), ("b", 2000)]
+    assert all(long[r.source].startswith(r.text) and r.n_chars == len(r.text) for r in mixed)
+    assert [len(r.text.split()) for r in mixed][-1] == 666

@@ -102,8 +102,8 @@ def schedule(sources: DataFrame, words: int, block: int = BLOCK_WORDS) -> DataFr
 def mix(sizes: DataFrame, sources: DataFrame, *keys: str, block: int = BLOCK_WORDS, epochs: int = EPOCHS) -> DataFrame:
     """The training order: which words of which document each slot takes.
 
-    One row per document and slot with ``slot``, ``doc_id``, ``first_word`` (from 0) and
-    ``words``; a document that isn't taken has one row without a slot.  ``sizes`` comes
+    One row per document and slot with ``slot``, ``doc_id``, ``from`` (where this reading of
+    the document starts in its stream), ``first_word`` (from 0) and ``words``; a document that isn't taken has one row without a slot.  ``sizes`` comes
     from ``measured`` and ``sources`` from ``targets``.  ``stream``, ``range`` and ``row``
     tell rows with the same id apart, as do ``keys``, further columns of ``sizes``.
     """
@@ -121,7 +121,7 @@ def mix(sizes: DataFrame, sources: DataFrame, *keys: str, block: int = BLOCK_WOR
     first = F.greatest(F.col("from"), F.col("rank") * block)
     taken = F.when(F.col("slot").isNotNull(), F.greatest(F.least(F.col("to"), (F.col("rank") + 1) * block) - first, F.lit(0)))
     return pieces.select(
-        "slot", "stream", "range", "row", "doc_id", "size", "source_size", "target", (first - F.col("from")).alias("first_word"), F.coalesce(taken, F.lit(0)).cast("long").alias("words"), *keys
+        "slot", "stream", "range", "row", "doc_id", "size", "source_size", "target", "from", (first - F.col("from")).alias("first_word"), F.coalesce(taken, F.lit(0)).cast("long").alias("words"), *keys
     )
 
 
