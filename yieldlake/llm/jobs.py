@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlake.llm import bpe, lm, mixing, near, quality, repeats, simhash, topk, toxicity, urls
+from yieldlake.llm import align, bpe, lm, mixing, near, phrases, quality, repeats, rules, simhash, topk, toxicity, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +99,19 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn(docs, _table(spark, root, "labels").where(_fold() != 0))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and one of pieces line up in all documents."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    return align.compare(_table(spark, root, "documents"), folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model")
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language in all documents."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the rules on words, repetition and compression."""
+    return rules.judge(_table(spark, root, "documents"))
