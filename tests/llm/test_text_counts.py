@@ -94,18 +94,18 @@ def test_alignment_equals_comparing_all_token_spans(docs, texts, vocabularies):
     assert whole[last].n_links == sum(p.links for p in whole[last].pairs) == sum(sizes[last][:2]) - sizes[last][2]
 
 
-def test_word_sequences_survive_packing_and_merging():
-    numbers = np.random.default_rng(3)
-    ids = numbers.integers(0, 40, 5000).astype(np.uint32) * np.uint32(100_000_000)
+@pytest.mark.parametrize("bits, step", [(6, 1), (19, 13_000), (32, 100_000_000)])
+def test_word_sequences_survive_packing_and_merging(bits, step):
+    ids = np.random.default_rng(3).integers(0, 40, 5000).astype(np.uint32) * np.uint32(step)
     plain = Counter()
     for part in (ids[:2500], ids[2500:]):
         for k in (2, 3):
             plain.update(g + (0,) * (3 - k) for g in zip(*(part[i:].tolist() for i in range(k))) if all(g))
-    halves = [quotient.counted(part) for part in (ids[:2500], ids[2500:])]
-    packed = [(shard, quotient.pack(part)) for half in halves for shard, part in quotient.parts(half, 7)]
+    halves = [quotient.counted(part, bits) for part in (ids[:2500], ids[2500:])]
+    packed = [(shard, quotient.pack(part)) for half in halves for shard, part in quotient.parts(half, 7, bits)]
     assert {shard for shard, _ in packed} == set(range(7))
-    whole = quotient.merged([quotient.unpack(*p) for _, p in packed])
-    words = quotient.restored(whole.quotients, whole.remainders)
+    whole = quotient.merged([quotient.unpack(*p) for _, p in packed], bits)
+    words = quotient.restored(whole.quotients, whole.remainders, bits)
     assert {tuple(map(int, w)): int(n) for *w, n in zip(*words, whole.counts, strict=True)} == plain
 
 

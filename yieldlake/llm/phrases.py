@@ -35,7 +35,7 @@ PIECE_ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
 WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[list(b" \t")] = True
 #: Bytes of text in one sequence, keys a task holds before it hands on its filter, and words per range of quotients.
-SLICE, HELD, SHARD_WORDS = 1 << 23, 1 << 22, 1 << 22
+SLICE, HELD, SHARD_WORDS = 1 << 22, 1 << 20, 1 << 20
 #: A part is common if it makes up this share of all words, so there are at most a thousand.
 COMMON = 0.001
 
@@ -77,38 +77,38 @@ def sequences(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "codes binary, words array<struct<lang: string, word: string, n: long>>")
 
 
-def filters(numbered: DataFrame, shards: int) -> DataFrame:
+def filters(numbered: DataFrame, shards: int, bits: int) -> DataFrame:
     """Quotient filters of ``numbered`` slices (``codes``, and ``known``: places and ids of their frequent words)."""
 
-    def packed(f: Q.Filter) -> pa.RecordBatch:
-        rows = [(shard, *Q.pack(part)) for shard, part in Q.parts(f, shards)]
+    def packed(held: list[Q.Filter]) -> pa.RecordBatch:
+        rows = [(shard, *Q.pack(part)) for shard, part in Q.parts(Q.merged(held, bits), shards, bits)]
         shard, *columns = zip(*rows, strict=True) if rows else ([],) * 4
         return pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], ["shard", "gaps", "remainders", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Q.EMPTY
+        held = [Q.EMPTY]
         for batch in batches:
             for i in range(len(batch)):
                 codes = np.frombuffer(batch.column(0)[i].as_py(), np.int32)
                 known = batch.column(1).slice(i, 1).flatten()
                 ids = np.zeros(codes.max(initial=0) + 1, np.uint32)
                 ids[known.field(0).to_numpy() + 1] = known.field(1).to_numpy()
-                held = Q.merged([held, Q.counted(ids[codes])])
-                if len(held.counts) > HELD:
+                held.append(Q.counted(ids[codes], bits))
+                if sum(len(f.counts) for f in held) > HELD:
                     yield packed(held)
-                    held = Q.EMPTY
+                    held = [Q.EMPTY]
         yield packed(held)
 
     return numbered.select("codes", "known").mapInArrow(run, "shard long, gaps binary, remainders binary, counts binary")
 
 
-def totals(packed: DataFrame, least: int) -> DataFrame:
+def totals(packed: DataFrame, least: int, bits: int) -> DataFrame:
     """Frequent word sequences (``first``, ``second``, ``third`` or 0) and their corpus counts ``a``."""
 
     def frequent(filters: list[Q.Filter]) -> pa.RecordBatch:
-        whole = Q.merged(filters)
+        whole = Q.merged(filters, bits)
         often = np.flatnonzero(whole.counts >= np.uint64(least))
-        words = Q.restored(whole.quotients[often], whole.remainders[often])
+        words = Q.restored(whole.quotients[often], whole.remainders[often], bits)
         return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (*words, whole.counts[often])], ["first", "second", "third", "a"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,7 @@ def totals(packed: DataFrame, least: int) -> DataFrame:
                 waiting += len(held[-1].counts)
                 # What waits is merged once it outgrows what has been merged before.
                 if waiting > max(len(held[0].counts), HELD):
-                    held, waiting = [Q.merged(held)], 0
+                    held, waiting = [Q.merged(held, bits)], 0
         yield frequent(held)
 
     return packed.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "first long, second long, third long, a long")
@@ -182,8 +182,10 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     total = counts.agg(F.coalesce(F.sum("f"), F.lit(0))).first()[0]
 
     known = listed.join(words, ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("place", "id")).alias("known"))
-    packed = filters(slices.select("slice", "codes").join(known, "slice"), 1 + total // SHARD_WORDS)
-    grams = materialize(totals(packed, least), "grams")
+    bits = max(words.count().bit_length(), 1)
+    shards = min(1 + total // SHARD_WORDS, 1 << bits)
+    packed = filters(slices.select("slice", "codes").join(known, "slice"), shards, bits)
+    grams = materialize(totals(packed, least, bits), "grams")
     phrases = materialize(scored(grams, words, max(int(total * COMMON), 1)), "phrases")
 
     order = [F.desc("score"), F.desc("a")]
