@@ -17,19 +17,21 @@ meet by shuffle.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlake.llm import text as T
+from yieldlake.llm.bpe import SPLIT
 from yieldlake.llm.lookup import attach
 from yieldlake.sources.store import materialize
 
@@ -48,37 +50,42 @@ def byte_letters() -> dict[str, int]:
 
 
 class Pair:
-    """Two tokenizers with the bytes of their tokens: ``a`` byte-level, ``b`` of pieces."""
+    """Two tokenizers with the bytes of their tokens: ``a`` byte-level, ``b`` of pieces.
+
+    A byte-level vocabulary lists its tokens in the order of their merges, so ids serve as ranks.
+    """
 
     def __init__(self, a: bytes, b: bytes):
-        self.a = tokenizers.Tokenizer.from_str(a.decode())
-        self.a.encode_special_tokens = True
+        file, letters = json.loads(a), byte_letters()
+        special = {token["content"] for token in file["added_tokens"]}
+        ranks = {bytes(letters[c] for c in entry): i for entry, i in file["model"]["vocab"].items() if entry not in special}
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b)
-        letters = byte_letters()
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for entry, i in self.a.get_vocab().items():
-            self.bytes_a[i] = bytes(letters[c] for c in entry)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.sizes_a, self.sizes_b = (np.array([len(x) for x in side]) for side in (self.bytes_a, self.bytes_b))
-        numbers = [str(i).encode() for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes_a[list(ranks.values())] = [len(token) for token in ranks]
+        self.sizes_b = np.array([len(token) for token in self.bytes_b])
+        numbers = [str(i).encode() for i in range(max(len(self.sizes_a), len(self.sizes_b)))]
         self.written = [n + end for end in (b",", b"|", b";") for n in numbers]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Token ids of both; none where either doesn't spell a space and the text."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """Token ids of both; none where either doesn't spell a space and the text.
+
+        A's tokens are joined from the text's own bytes, so they spell all of it if their sizes add up.
+        """
+        a = [self.a.encode_to_numpy(" " + text, disallowed_special=()) for text in texts]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             plain = b" " + text.encode()
-            if not text or b"".join(map(self.bytes_a.__getitem__, a[i])) != plain or b"".join(map(self.bytes_b.__getitem__, b[i])) != plain:
-                a[i] = b[i] = []
+            if not text or self.sizes_a[a[i]].sum() != len(plain) or b"".join(map(self.bytes_b.__getitem__, b[i])) != plain:
+                a[i], b[i] = a[i][:0], []
         return a, b
 
 
 @lru_cache(maxsize=1)
 def _pair(a: bytes, b: bytes) -> Pair:
     """The tokenizers of a worker, built once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Pair(a, b)
 
 
@@ -104,7 +111,7 @@ def _aligned(texts: list[str], tools: Pair) -> dict[str, pa.Array]:
     """The columns of ``alignments`` for one slice of texts."""
     ids_a, ids_b = tools.encode(texts)
     n_a, n_b = (np.array([len(x) for x in side]) for side in (ids_a, ids_b))
-    a, b = (np.fromiter((i for x in side for i in x), np.int64, n.sum()) for side, n in ((ids_a, n_a), (ids_b, n_b)))
+    a, b = np.concatenate(ids_a).astype(np.int64), np.fromiter(chain.from_iterable(ids_b), np.int64, n_b.sum())
     links, cuts = lockstep(np.cumsum(tools.sizes_a[a]), np.cumsum(tools.sizes_b[b]))
     owner = np.repeat(np.arange(len(texts)), n_a)
 
@@ -124,8 +131,8 @@ def _aligned(texts: list[str], tools: Pair) -> dict[str, pa.Array]:
         line = b"".join(map(tools.written.__getitem__, both[start:end].tolist()))
         digests.append(hashlib.sha256(line[:-1]).hexdigest() if line else "")
 
-    span = len(tools.bytes_a) * len(tools.bytes_b)
-    keys = owner[links[0]] * span + a[links[0]] * len(tools.bytes_b) + b[links[1]]
+    span = len(tools.sizes_a) * len(tools.sizes_b)
+    keys = owner[links[0]] * span + a[links[0]] * len(tools.sizes_b) + b[links[1]]
     keys, times = np.unique(keys, return_counts=True)
     starts = np.searchsorted(keys // span, np.arange(len(texts) + 1))
     pairs = pa.StructArray.from_arrays([pa.array(keys % span), pa.array(times.astype(np.int32))], ["pair", "links"])
