@@ -28,6 +28,11 @@ def test_amounts(spark):
     assert got[6:] == [None] * 11
 
 
+def test_amounts_of_any_length(spark):
+    texts = ["123.456.789.012.345.678.901.234.567", "0,0000000000004", "0," + "1" * 60, "1" * 40 + " B"]
+    assert _one(spark, X.parse_amount, texts) == pytest.approx([1.23456789012345678e26, 4e-13, 1 / 9, 1 / 9 * 1e49])
+
+
 def test_amount_rounding_half_away_from_zero(spark):
     got = _one(spark, lambda c: X.parse_amount_decimal(c, 2, 20), ["R$ 0,125", "R$ -0,125", "R$ 1,5 B"])
     assert [str(v) for v in got] == ["0.13", "-0.13", "1500000000.00"]

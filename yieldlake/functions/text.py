@@ -36,24 +36,24 @@ def parse_count(c: Column) -> Column:
 
 
 def _amount_parts(c: Column) -> tuple[Column, Column]:
+    """The digits of an amount as text, NULL unless it has the amount shape, and its scale letter."""
     s = F.replace(F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit("%"), F.lit("")), F.lit("R$"), F.lit(""))
     s = F.trim(F.translate(s, ",", "."))
-    ok = s.rlike(AMOUNT_SHAPE)
-    number = F.when(ok, F.regexp_extract(s, AMOUNT_SHAPE, 1).try_cast("decimal(38,12)"))
-    suffix = F.regexp_extract(s, AMOUNT_SHAPE, 2)
-    return number, suffix
+    number = F.when(s.rlike(AMOUNT_SHAPE), F.regexp_extract(s, AMOUNT_SHAPE, 1))
+    return number, F.regexp_extract(s, AMOUNT_SHAPE, 2)
 
 
 def parse_amount(c: Column) -> Column:
-    """Brazilian money or percent text as a double: 'R$ 1,5 B' -> 1.5e9, '0,65%' -> 0.65."""
+    """Brazilian money or percent text of any length as a double: 'R$ 1,5 B' -> 1.5e9, '0,65%' -> 0.65."""
     number, suffix = _amount_parts(c)
     scale = F.when(suffix == "B", F.lit(1e9)).when(suffix == "M", F.lit(1e6)).otherwise(F.lit(1.0))
-    return number.cast("double") * scale
+    return number.try_cast("double") * scale
 
 
 def parse_amount_decimal(c: Column, places: int, precision: int) -> Column:
     """The same reading kept exact and rounded half away from zero to ``places``."""
     number, suffix = _amount_parts(c)
+    number = number.try_cast("decimal(38,12)")
     scaled = (
         F.when(suffix == "B", F.try_multiply(number, F.lit(1_000_000_000)))
         .when(suffix == "M", F.try_multiply(number, F.lit(1_000_000)))

@@ -18,14 +18,21 @@ from yieldlake.operators import history as H
 from yieldlake.operators import metrics as M
 from yieldlake.operators import models as ML
 from yieldlake.operators import normalize as N
+from yieldlake.operators import portfolio as PF
+from yieldlake.operators import prices as PR
 from yieldlake.operators import quarantine as Q
+from yieldlake.operators import renames as RN
+from yieldlake.operators import repair as RP
 from yieldlake.operators import returns as RT
+from yieldlake.operators import steps as PS
 from yieldlake.operators import summaries as S
+from yieldlake.operators import versions as VS
 from yieldlake.plans import ingest as I
 from yieldlake.plans import report as R
 from yieldlake.plans import validate as V
 from yieldlake.sources import store as ST
 from yieldlake.sources import tables as T
+from yieldlake.streaming import alarms as SA
 from yieldlake.streaming import ingest as SI
 from yieldlake.streaming import monitor as SM
 from yieldlake.streaming import sources as SS
@@ -352,6 +359,48 @@ def screen_reasons(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return RT.screen_reasons(T.snapshots(spark, root), T.payouts(spark, root), as_of)
 
 
+def payout_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Payments whose shown share price can be compared with the fund's last stored price."""
+    return PR.payout_price_check(T.snapshots(spark, root), T.payouts(spark, root))
+
+
+def renamed_funds(spark: SparkSession, root: str) -> DataFrame:
+    return RN.renamed_funds(T.snapshots(spark, root), T.errors(spark, root))
+
+
+def fund_versions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The master table of fund data, written to a new folder before it is returned."""
+    return _written(spark, VS.fund_versions(T.snapshots(spark, root)), "fund_versions", target)
+
+
+def history_repair(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the repaired snapshots, the kept payouts and those set aside under ``target``; one row per snapshot.
+
+    The stored tables stay as they are.
+    """
+    s, p = T.snapshots(spark, root), T.payouts(spark, root)
+    target = target or ST.new_store(spark)
+    tables = ST.materialize(RP.payout_tables(s, p), "payout-tables")
+    _written(spark, RP.kept_payouts(p, tables), "", f"{target}/fund_payouts.parquet")
+    _written(spark, RP.set_aside(p, tables), "", f"{target}/payout_quarantine.parquet")
+    repaired = _written(spark, RP.filled_snapshots(s), "", f"{target}/fund_snapshots.parquet")
+    return RP.repair_summary(repaired, tables)
+
+
+def _own_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment events without those of foreign payout tables."""
+    s, p = T.snapshots(spark, root), T.payouts(spark, root)
+    return H.payout_events(s, RP.kept_payouts(p, RP.payout_tables(s, p)))
+
+
+def payout_steps(spark: SparkSession, root: str) -> DataFrame:
+    return PS.payout_steps(_own_payments(spark, root))
+
+
+def watchlist_value(spark: SparkSession, root: str) -> DataFrame:
+    return PF.watchlist_value(T.watchlist(spark, root), T.snapshots(spark, root), _own_payments(spark, root))
+
+
 def payout_calendar(spark: SparkSession, root: str) -> DataFrame:
     return H.payout_calendar(T.snapshots(spark, root), T.payouts(spark, root))
 
@@ -431,6 +480,16 @@ def stream_error_summary(spark: SparkSession, root: str, work: str | None = None
     return spark.read.parquet(f"{work}/error_summary.parquet")
 
 
+def fund_alarms(spark: SparkSession, root: str, limit: int = SA.LIMIT, work: str | None = None,
+                files_per_trigger: int | None = None) -> DataFrame:
+    """Alarms for funds that failed ``limit`` runs in a row or more, from both tables as streams."""
+    work = work or ST.new_store(spark)
+    snapshots, errors = (SS.read_stream(spark, root, t, files_per_trigger) for t in (ST.SNAPSHOTS, ST.ERRORS))
+    q = SA.start(SA.readings(snapshots, errors), f"{work}/alarms", f"{work}/_checkpoint", AVAILABLE_NOW, limit)
+    q.awaitTermination()
+    return SA.current(spark, f"{work}/alarms")
+
+
 def stream_ingest(spark: SparkSession, root: str, work: str | None = None,
                   files_per_trigger: int | None = None, trigger: dict | None = None,
                   finish: bool = True) -> DataFrame:
