@@ -20,6 +20,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ from yieldlake.sources import tables as T
 
 SNAPSHOTS, PAYOUTS, ERRORS = "fund_snapshots", "fund_payouts", "fund_errors"
 
+#: The folder of the tables that ``settled`` deletes, while it runs.
+_STEPS: ContextVar[str | None] = ContextVar("steps", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session checkpoints to; required for writing scratch tables.
@@ -52,7 +57,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     The folder is ``<checkpoint folder>/yieldlake/<application id>``; results may still be
     read from it, so it is for the user to delete, once they are saved elsewhere.
     """
-    return f"{checkpoint_root(spark)}/yieldlake/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    folder = _STEPS.get() or f"{checkpoint_root(spark)}/yieldlake/{spark.sparkContext.applicationId}"
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
 
 
 def new_store(spark: SparkSession) -> str:
@@ -73,6 +79,24 @@ def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``make`` returns, as ``materialize`` does, and delete the tables it wrote on the way.
+
+    For jobs whose steps take far more room than their result.  ``make`` must not hand out
+    frames that read its own steps, save through its result.
+    """
+    path, steps = scratch_path(spark, name), scratch_path(spark, f"{name}-steps")
+    outer = _STEPS.set(steps)
+    try:
+        df = make()
+        df.write.parquet(path)
+    finally:
+        _STEPS.reset(outer)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(steps)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_runs(df: DataFrame, store: str, name: str) -> None:
     """Replace the partitions of the runs present in ``df``; keep every other run.
 
