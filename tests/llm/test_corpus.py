@@ -62,6 +62,17 @@ def test_an_original_joins_hundreds_of_copies_that_are_unlike_one_another(spark)
     assert {r.component_id for r in near.groups(frame).collect()} == {1}
 
 
+def test_alike_but_unlinked_texts_stay_apart(spark):
+    """Made-up forms: 400 texts share 240 of 400 words; each has one near copy, and 30 follow a second original."""
+    form = prose(240)
+    texts = [f"{form} {' '.join(f'own{i}x{k}' for k in range(160))}" for i in range(400)]
+    second = texts[7].split()
+    copies = [" ".join(f"new{i}" if k in (i, 90 + i, 180 + i) else w for k, w in enumerate(second)) for i in range(30)]
+    frame = spark.createDataFrame(list(enumerate(texts + [t + " end" for t in texts] + copies)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.component_id for r in near.groups(frame).collect()}
+    assert found == {i: i % 400 if i < 800 else 7 for i in range(830)}
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_passages_equal_a_search_for_every_string(docs, rows, keep_first, crowd, monkeypatch):

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
+from yieldlake.llm import quality
 
 DOCS = "doc_id long, text string, source string, n_chars long"
 
@@ -36,3 +39,23 @@ def test_a_source_of_one_long_text_is_cut_at_its_target_and_rows_follow_the_sche
     assert sorted((r.source, len(r.text.split())) for r in mixed) == [("a", 1333), ("b", 666), ("b", 2000)]
     assert all(long[r.source].startswith(r.text) and r.n_chars == len(r.text) for r in mixed)
     assert [len(r.text.split()) for r in mixed][-1] == 666
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_all_stages_run_with_clashing_columns_and_without_rows(spark, scratch, monkeypatch, count):
+    """Made-up texts, every fifth a copy, with columns named like those that stages add."""
+    texts = [words(10 + i - (i % 5 == 1), 80) for i in range(count)]
+    rows = [(i, t, "en", "ab"[i % 2], len(t), "k", 1, 2) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, key string, words long, size long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, int(i % 9 > 0), 0) for i in range(count)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(quality, "keep", lambda docs, model: docs)  # random words have no quality to learn
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "key", "words", "size"]
+        assert {r.key for r in docs.select("key").collect()} == ({"k"} if count else set())
+    tokens = corpus_pipeline.run(spark, scratch)
+    # 16 texts of each source stay; a weighs half of b, so the mix takes all of b and two thirds of a.
+    assert tokens.where("n_tokens > 0").select("doc_id").distinct().count() == (16 + 11 if count else 0)

@@ -9,18 +9,19 @@ share at least three quarters of their union, and linked documents form groups.
    its neighbours agree to a greater depth than those of a sparse one.  Neighbours that
    agree on a tree's four values at least are candidates.  Two sets at the threshold miss
    each other in all 32 trees about five times in a million.
-3. Candidates of the first trees are compared on their full sets and joined into groups.
-   Of all other candidates, only those between different groups are left to compare, and
-   those whose signatures are far below the threshold are not.
-4. Where more nodes share a tree's four values than the neighbours cover, rounds go on:
-   pivots of the region, those with most links first, meet all its other nodes outside
-   their group, by signature and then on full sets.  Each round takes many times more pivots
-   than all before, and a region is done when the nodes that weren't pivots are one group.
-   So an original joins all its copies, however many there are and however little
-   they are like one another.
+3. Candidates whose signatures are far below the threshold are dropped.  Those of the first
+   trees are compared on their full sets and joined into groups; of all others, only those
+   between different groups are left to compare.
+4. More nodes may share a tree's four values than the neighbours cover.  In such a crowded
+   region, the node with most links, a likely original, meets all nodes outside its group, by
+   signature and then on full sets.  So an original joins all its copies, however little they
+   are like one another.
+5. Crowded regions that still hold several groups are mostly alike but unlinked.  Their nodes order
+   their shingles by rarity.  Two sets at the threshold share one of their rarest
+   quarter (and one more), so only nodes that do are compared, and no link is lost.
 
 The order is range-partitioned, so a region with a large share of all nodes is spread over
-tasks.  Null texts and texts without words have an empty set and are linked with nothing.
+tasks, and a region's original is found by a partial maximum in each.  Null texts and texts without words have an empty set and are linked with nothing.
 Rows without an id join no group; rows that repeat an id share its group.
 """
 
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlake.llm import text as T
@@ -43,8 +44,6 @@ TREES, DEPTH = 32, 4
 EARLY, BESIDE = 2, 3
 #: Signature likeness below which full sets can't reach the threshold: four standard errors under it.
 LEAST_LIKE = 0.59
-#: Nodes of a crowded region that meet others at a time, and how many times more pivots each round reaches.
-BLOCK, MORE = 256, 16
 SEEDS = np.random.default_rng(20).integers(1, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -127,80 +126,93 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree on enough min-hashes."""
+    """Pairs ``a``, ``b``, ``tree`` whose signatures agree on enough min-hashes."""
     side = lambda c: nodes.select(F.col("doc_id").alias(c), F.col("trees").alias(f"trees_{c}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (batch.column(c).flatten().to_numpy().view(np.uint16).reshape(-1, TREES * DEPTH) for c in (2, 3))
+            left, right = (batch.column(c).flatten().to_numpy().view(np.uint16).reshape(-1, TREES * DEPTH) for c in (3, 4))
             like = (left == right).mean(axis=1) >= LEAST_LIKE
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(like))
+            yield pa.RecordBatch.from_arrays(batch.columns[:3], ["a", "b", "tree"]).filter(pa.array(like))
 
-    joined = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-    return joined.select("a", "b", "trees_a", "trees_b").mapInArrow(run, "a long, b long")
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    return joined.select("a", "b", "tree", "trees_a", "trees_b").mapInArrow(run, "a long, b long, tree long")
 
 
-def crowds(nodes: DataFrame, met: DataFrame, links: DataFrame) -> DataFrame:
-    """``tree``, ``prefix``, ``node`` and ``place`` in regions of several groups that neighbours don't cover."""
-    rows = nodes.withColumnRenamed("doc_id", "node").join(met, "node").select("node", "root", F.posexplode("trees").alias("tree", "prefix"))
-    several = F.min("root") < F.max("root")
-    many = rows.groupBy("tree", "prefix").agg((several & (F.count("*") > BESIDE + 1)).alias("many")).where("many").drop("many")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    order = Window.partitionBy("tree", "prefix").orderBy(F.desc_nulls_last("links"), F.xxhash64("node"), "node")
-    members = rows.join(many, ["tree", "prefix"]).join(degrees, "node", "left")
-    return members.select("tree", "prefix", "node", (F.row_number().over(order) - 1).alias("place"))
+def _regions(nodes: DataFrame, met: DataFrame) -> DataFrame:
+    """``tree``, ``prefix``, ``node`` and ``root`` of every node in every tree."""
+    return nodes.withColumnRenamed("doc_id", "node").join(met, "node").select("node", "root", F.posexplode("trees").alias("tree", "prefix"))
 
 
-def _met_by_pivots(members: DataFrame, nodes: DataFrame, end: int) -> DataFrame:
-    """Likely pairs of different groups, of a node placed before ``end`` and one after it in the region.
+def _crowded(regions: DataFrame, *more: Column) -> DataFrame:
+    """Regions of several groups that neighbours don't cover, with ``more`` about each."""
+    several = (F.min("root") < F.max("root")) & (F.count("*") > BESIDE + 1)
+    return regions.groupBy("tree", "prefix").agg(several.alias("several"), *more).where("several").drop("several")
 
-    Two nodes may share several regions; they meet in that of the first tree.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block(column: pa.Array, i: int) -> tuple[np.ndarray, ...]:
-            rows = column.slice(i, 1).flatten()
-            place, node, root = (rows.field(k).to_numpy() for k in range(3))
-            return place, node, root, rows.field(3).flatten().to_numpy().reshape(-1, TREES)
+def _met_by_originals(nodes: DataFrame, met: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Pairs of each crowded region's node with most links and the region's nodes outside its group."""
+    regions = _regions(nodes, met).join(degrees, "node", "left")
+    original = F.max(F.struct(F.coalesce("links", F.lit(0)).alias("links"), "node", "root")).alias("original")
+    found = _crowded(regions, original).where("original.links > 0")
+    apart = regions.join(found, ["tree", "prefix"]).where("root != original.root")
+    pair = (F.least("node", "original.node").alias("a"), F.greatest("node", "original.node").alias("b"))
+    return apart.groupBy(*pair).agg(F.min("tree").cast("long").alias("tree"))
+
 
+def _met_by_rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of ``members`` (``node``, ``root``) of different groups that share one of their rarest shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, tree in enumerate(batch.column(0).to_numpy()):
-                (place_a, a, root_a, trees_a), (place_b, b, root_b, trees_b) = block(batch.column(1), i), block(batch.column(2), i)
-                left, right = np.nonzero((place_a[:, None] < place_b) & (root_a[:, None] != root_b))
-                first = (trees_a[left] == trees_b[right]).argmax(axis=1) == tree
-                left, right = left[first], right[first]
-                halves = (np.ascontiguousarray(t).view(np.uint16) for t in (trees_a, trees_b))
-                like = np.equal(*(h[k] for h, k in zip(halves, (left, right), strict=True))).mean(axis=1) >= LEAST_LIKE
-                yield pa.RecordBatch.from_arrays([pa.array(a[left[like]]), pa.array(b[right[like]])], ["a", "b"])
+            for first, end, data, offsets in T.chunks(batch.column(2)):
+                values, cuts = sets(data, offsets)
+                row = pa.array(np.repeat(np.arange(first, end), np.diff(cuts)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(values.view(np.int64))], ["node", "root", "shingle"])
 
-    signed = members.join(nodes.withColumnRenamed("doc_id", "node"), "node").withColumn("block", F.floor(F.col("place") / BLOCK))
-    packed = lambda rows, name: rows.groupBy("tree", "prefix", F.col("block").alias(f"block_{name}")).agg(F.collect_list(F.struct("place", "node", "root", "trees")).alias(name))
-    met = packed(signed.where(F.col("place") < end), "pivots").join(packed(signed, "others"), ["tree", "prefix"]).where("block_pivots <= block_others")
-    return met.select("tree", "pivots", "others").mapInArrow(run, "a long, b long")
+    own = texts.withColumnRenamed("doc_id", "node").join(members, "node").select("node", "root", "text")
+    held = materialize(own.mapInArrow(run, "node long, root long, shingle long"), "shingles")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"))
+    ordered = held.join(counts, "shingle").groupBy("node", "root").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
+    # A set of n shingles shares at least 75% of them with a linked one, so one of any n - ceil(0.75 n) + 1.
+    rarest = F.slice("all", F.lit(1), F.expr(f"size(all) - cast(ceil(size(all) * {PERCENT} / 100) as int) + 1"))
+    keys = materialize(ordered.select("node", "root", F.inline(rarest)).where("holders > 1").drop("holders"), "rarest")
+    other = keys.select(F.col("node").alias("b"), F.col("root").alias("root_b"), "shingle")
+    pairs = keys.withColumnRenamed("node", "a").join(other, "shingle").where("a < b and root != root_b")
+    return pairs.select("a", "b").distinct().withColumn("tree", F.lit(0).cast("long"))
 
 
 def _regrouped(met: DataFrame, links: DataFrame) -> DataFrame:
     """``node`` and ``root`` once ``links`` have joined groups."""
+    if links.isEmpty():
+        return met
     root = lambda c: met.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
     moves = components(links.join(root("a"), "a").join(root("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     moves = moves.select(F.col("node").alias("root"), F.col("root").alias("further"))
     return materialize(met.join(moves, "root", "left").select("node", F.coalesce("further", "root").alias("root")), "groups")
 
 
-def uncrowded(nodes: DataFrame, met: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+def uncrowded(nodes: DataFrame, met: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
     """``met`` (``node`` and ``root``) with the groups joined that crowded regions kept apart."""
-    members = materialize(crowds(nodes, met, links), "crowds")
-    start, end = 0, 1
-    while True:
-        left = members.where(F.col("place") >= start).join(met, "node")
-        apart = left.groupBy("tree", "prefix").agg((F.min("root") < F.max("root")).alias("apart")).where("apart").drop("apart")
-        left = materialize(left.join(apart, ["tree", "prefix"]), "apart")
-        if left.isEmpty():
-            return met
-        found = materialize(linked(materialize(_met_by_pivots(left, nodes, end), "likely"), texts), "links")
-        if not found.isEmpty():
-            met = _regrouped(met, found)
-        start, end = end, end * MORE
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        likely = materialize(_likely(pairs, nodes), "likely")
+        return materialize(linked(likely, _texts(docs, likely)), "links")
+
+    degrees = materialize(links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links")), "degrees")
+    met = _regrouped(met, joined(_met_by_originals(nodes, met, degrees)))
+    regions = _regions(nodes, met)
+    members = regions.join(_crowded(regions), ["tree", "prefix"], "left_semi").select("node", "root").distinct()
+    members = materialize(members, "crowds")
+    if members.isEmpty():
+        return met
+    return _regrouped(met, joined(_met_by_rare_shingles(members, docs)))
+
+
+def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts of all documents in ``pairs``, each once."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id").dropDuplicates(["doc_id"])
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -208,18 +220,17 @@ def groups(docs: DataFrame) -> DataFrame:
     signed = materialize(signatures(docs), "signatures")
     kinds = signed.where("n_shingles > 0 and doc_id is not null").groupBy("kind").agg(F.min("doc_id").alias("node"), F.min_by("trees", "doc_id").alias("trees"))
     nodes = kinds.select(F.col("node").alias("doc_id"), "trees")
-    pairs = materialize(neighbours(nodes), "neighbours")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    pairs = materialize(_likely(neighbours(nodes), nodes), "neighbours")
+    texts = materialize(_texts(docs, pairs), "texts")
     early = materialize(linked(pairs.where(F.col("tree") < EARLY), texts), "links")
     met = components(early)
     root = lambda c: met.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
     apart = pairs.where(F.col("tree") >= EARLY).join(root("a"), "a", "left").join(root("b"), "b", "left")
     apart = apart.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-    late = materialize(linked(materialize(_likely(apart, nodes), "likely"), texts), "links")
+    late = materialize(linked(apart, texts), "links")
     links = early.unionByName(late)
     alone = nodes.select(F.col("doc_id").alias("node")).join(components(links), "node", "left")
-    joined = uncrowded(nodes, materialize(alone.select("node", F.coalesce("root", "node").alias("root")), "groups"), links, texts)
+    joined = uncrowded(nodes, materialize(alone.select("node", F.coalesce("root", "node").alias("root")), "groups"), links, docs)
     rooted = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("kind")).alias("kind"))
     rooted = rooted.join(kinds.select("kind", "node"), "kind", "left").join(joined, "node", "left").withColumn("group", F.coalesce("root", "node"))
     smallest = rooted.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -64,7 +64,7 @@ class Model:
 def fit(hashed: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 1.0, shrink: float = 1e-7) -> Model:
     """Maximum likelihood by Adam over all rated texts at once."""
     top = max(int(grades.max(initial=0)), 1)
-    lengths = np.array([h.size // 3 for h in hashed])
+    lengths = np.array([h.size // 3 for h in hashed], np.int64)
     flat = np.concatenate([h.ravel() for h in hashed]) if hashed else np.zeros(0, np.int32)
     owner = np.repeat(np.arange(len(hashed)), lengths * 3)
     size = 1 << FEATURE_BITS

@@ -169,14 +169,23 @@ def covered(docs: DataFrame, width: int = WIDTH, keep_first: bool = True) -> Dat
     return equal.unionByName(_compared(some, width, keep_first)).unionByName(_counted(many, width, keep_first))
 
 
+def ranges(docs: DataFrame, width: int = WIDTH, keep_first: bool = True) -> DataFrame:
+    """``doc_id`` and ``ranges``, its repeated byte ranges in order, of every document that has any."""
+    return covered(docs, width, keep_first).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("ranges"))
+
+
 def remove(docs: DataFrame, width: int = WIDTH, keep_first: bool = True, characters: bool = False) -> DataFrame:
-    """What is left of every document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
+    """What is left of every document without its repeated passages, as ``cut`` gives it."""
+    return cut(docs, ranges(docs, width, keep_first), characters)
+
+
+def cut(docs: DataFrame, ranges: DataFrame, characters: bool = False) -> DataFrame:
+    """What ``ranges`` leave of every document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
 
     ``kept`` holds the remaining bytes joined together, and ``n_spans`` counts the unbroken
     runs of removed bytes.  With ``characters``, what is left of a character cut in two goes
     as well, so ``kept`` is valid UTF-8.
     """
-    ranges = covered(docs, width, keep_first).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("ranges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
