@@ -174,12 +174,16 @@ def _met_by_rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     held = materialize(own.mapInArrow(run, "node long, root long, shingle long"), "shingles")
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders"))
     ordered = held.join(counts, "shingle").groupBy("node", "root").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
-    # A set of n shingles shares at least 75% of them with a linked one, so one of any n - ceil(0.75 n) + 1.
-    rarest = F.slice("all", F.lit(1), F.expr(f"size(all) - cast(ceil(size(all) * {PERCENT} / 100) as int) + 1"))
-    keys = materialize(ordered.select("node", "root", F.inline(rarest)).where("holders > 1").drop("holders"), "rarest")
-    other = keys.select(F.col("node").alias("b"), F.col("root").alias("root_b"), "shingle")
-    pairs = keys.withColumnRenamed("node", "a").join(other, "shingle").where("a < b and root != root_b")
-    return pairs.select("a", "b").distinct().withColumn("tree", F.lit(0).cast("long"))
+    # Of n shingles a linked set holds 75% at least, and 6/7 if it is no smaller: one of the others, or the next, is shared.
+    size, shared = F.size("all"), lambda least: F.expr(f"cast(ceil(size(all) * {least}) as int)")
+    rarest = F.slice("all", F.lit(1), size - shared(f"{PERCENT} / 100") + 1)
+    keys = ordered.select("node", "root", size.alias("size"), (size - shared(f"{2 * PERCENT} / {100 + PERCENT}")).alias("last"), F.posexplode(rarest).alias("place", "key"))
+    keys = materialize(keys.where("key.holders > 1").select("node", "root", "size", "last", "place", "key.shingle"), "rarest")
+    side = lambda c: keys.select(F.col("node").alias(c), *[F.col(k).alias(f"{k}_{c}") for k in ("root", "size", "last", "place")], "shingle")
+    # What follows the first shared shingle in both must still hold enough of them.
+    enough = f"{100 + PERCENT} * least(size_a - place_a, size_b - place_b) >= {PERCENT} * (size_a + size_b)"
+    pairs = side("a").where("place_a <= last_a").join(side("b"), "shingle").where(f"root_a != root_b and (size_a < size_b or size_a = size_b and a < b) and {enough}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().withColumn("tree", F.lit(0).cast("long"))
 
 
 def _regrouped(met: DataFrame, links: DataFrame) -> DataFrame:
