@@ -10,13 +10,18 @@ A series has one payment per date, so it is bounded by the calendar and fits one
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Executors get this module's code with each task, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SHORTEST, PRICE = 6, 3.0
 #: Costs closer than this share of the series' spread are equal; binary rounding stays far below it.
 EQUAL = 1e-10
