@@ -6,41 +6,19 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import defaultdict
-from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tests.conftest import sf_dir
+from tests.histories import RUNS, day, found, payouts, snapshots
 from yieldlake import jobs, schemas
 from yieldlake.operators import portfolio, prices, renames, repair, steps, versions
 from yieldlake.operators.history import payout_events
 from yieldlake.sources import tables as T
 from yieldlake.streaming import alarms
 
-RUNS = [f"2020-0{m}-10T08:00:00" for m in range(1, 7)]
-BASE = {"position": 0, "url": "u", "fund_type": "papel", "sector": "", "shares": 1, "holders": 1, "price": 10.0}
-
-
-def snapshots(spark, *rows):
-    names = schemas.SNAPSHOTS.fieldNames()
-    filled = [{**BASE, "snapshot_id": i, **row} for i, row in enumerate(rows, 1)]
-    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in filled], schemas.SNAPSHOTS)
-
-
-def payouts(spark, *rows):
-    """Rows of (snapshot, date, amount), their price being 10."""
-    return spark.createDataFrame([(s, i, d, 10.0, Decimal(a)) for i, (s, d, a) in enumerate(rows)], schemas.PAYOUTS)
-
-
-def day(month: int, number: int = 5) -> dt.date:
-    return dt.date(2020, month, number)
-
-
-def found(df, *columns):
-    return sorted((tuple(r) for r in df.select(*columns or df.columns).collect()), key=repr)
-
 
 def test_gaps_come_from_the_nearest_run_earlier_ones_first(spark):
     s = snapshots(

@@ -346,29 +346,31 @@ def screen_turnover(metrics_by_run: DataFrame) -> DataFrame:
     return entered.unionByName(left)
 
 
-def _latest_payouts(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Distinct payout rows of the latest run's snapshots, with ticker and run."""
-    latest = latest_run(snapshots).select("snapshot_id", "ticker", "run_id", "last_payout")
-    # Repeats go before the join, spread over the whole row; see ``metrics``.
-    p = distinct_payouts(near_snapshots(payouts, latest))
-    return p.join(latest, "snapshot_id", "inner")
-
-
 def payout_calendar(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Per payment month: latest-run funds paying, payout rows and the total paid."""
-    p = _latest_payouts(snapshots, payouts).withColumn("month", F.trunc("paid_on", "month"))
-    return p.groupBy("month").agg(
+    """Per payment month: latest-run funds paying, payout rows and the total paid.
+
+    This and the payout reports below reduce the payouts to a few rows per snapshot
+    before they meet the snapshots, so a snapshot with a large share of all payouts
+    never fills one task.
+    """
+    latest = latest_run(snapshots).select("snapshot_id", "ticker")
+    months = (
+        distinct_payouts(near_snapshots(payouts, latest))
+        .groupBy("snapshot_id", F.trunc("paid_on", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    )
+    return months.join(latest, "snapshot_id", "inner").groupBy("month").agg(
         F.countDistinct("ticker").alias("funds"),
-        F.count(F.lit(1)).alias("payouts"),
-        F.sum("amount").cast("decimal(38,8)").alias("total_amount"),
+        F.sum("n").alias("payouts"),
+        F.sum("total").cast("decimal(38,8)").alias("total_amount"),
     )
 
 
 def payout_streaks(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
     """Per latest-run snapshot: paid months, longest run of consecutive paid months."""
     latest = latest_run(snapshots).select("snapshot_id", "ticker")
-    p = _latest_payouts(snapshots, payouts).where(F.col("amount") > 0)
-    months = p.select(
+    paid = near_snapshots(payouts, latest).where(F.col("amount") > 0)
+    months = paid.select(
         "snapshot_id",
         F.trunc("paid_on", "month").alias("month"),
         (F.year("paid_on") * 12 + F.month("paid_on")).alias("month_no"),
@@ -389,8 +391,9 @@ def payout_streaks(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
 
 def payout_cuts(snapshots: DataFrame, payouts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Latest-run funds whose newest payout fell below ``threshold`` x the six before it."""
-    p = _latest_payouts(snapshots, payouts)
-    dates = p.groupBy("snapshot_id", "ticker", "paid_on").agg(F.max("amount").alias("amount"))
+    latest = latest_run(snapshots).select("snapshot_id", "ticker")
+    by_date = near_snapshots(payouts, latest).groupBy("snapshot_id", "paid_on").agg(F.max("amount").alias("amount"))
+    dates = by_date.join(latest, "snapshot_id", "inner")
     w = Window.partitionBy("snapshot_id").orderBy(F.desc("paid_on"))
     top = dates.withColumn("k", F.row_number().over(w)).where(F.col("k") <= 7)
     g = top.groupBy("snapshot_id", "ticker").agg(
@@ -419,19 +422,26 @@ def payout_cuts(snapshots: DataFrame, payouts: DataFrame, threshold: float = 0.8
 def payout_yield_at_payment(snapshots: DataFrame, payouts: DataFrame, as_of=None) -> DataFrame:
     """Per latest-run fund: 100 x sum of amount / price on each payment of the last 12 months."""
     a = as_of_column(snapshots, as_of)
-    p = _latest_payouts(snapshots, payouts).where(
+    latest = latest_run(snapshots).select("snapshot_id", "ticker")
+    recent = near_snapshots(payouts, latest).where(
         (F.col("paid_on") > F.add_months(a, -12)) & (F.col("paid_on") <= a) & (F.col("price_then") != 0)
     )
-    return p.groupBy("snapshot_id", "ticker").agg(
-        F.count(F.lit(1)).alias("payments"),
-        (F.lit(100.0) * F.sum(F.col("amount").cast("double") / F.col("price_then"))).alias("yield_at_payment"),
+    by_date = (
+        distinct_payouts(recent)
+        .groupBy("snapshot_id", "paid_on")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("double") / F.col("price_then")).alias("part"))
+    )
+    return by_date.join(latest, "snapshot_id", "inner").groupBy("snapshot_id", "ticker").agg(
+        F.sum("n").alias("payments"), (F.lit(100.0) * F.sum("part")).alias("yield_at_payment")
     )
 
 
 def last_payout_check(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
     """Whether each latest-run snapshot's stated last payout equals its newest table row."""
-    p = _latest_payouts(snapshots, payouts).where(F.col("row_no") == 0)
-    g = p.groupBy("snapshot_id", "ticker", "last_payout").agg(F.max("amount").alias("shown_amount"))
+    latest = latest_run(snapshots).select("snapshot_id", "ticker", "last_payout")
+    newest = near_snapshots(payouts, latest).where(F.col("row_no") == 0)
+    shown = newest.groupBy("snapshot_id").agg(F.max("amount").alias("shown_amount"))
+    g = shown.join(latest, "snapshot_id", "inner")
     stated = F.round(F.col("last_payout").try_cast("decimal(30,12)"), 8)
     return g.select(
         "snapshot_id",

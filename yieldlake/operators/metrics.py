@@ -6,10 +6,10 @@ run; payouts are always attached to snapshots by ``snapshot_id``, never by ticke
 
 All three per-snapshot metrics (trailing yield, calendar-year yield, payout swing) come
 from one aggregation of the payouts by ``snapshot_id``: two conditional sums plus sum,
-count, max and min.  Exact repeats (a retried insert) are removed by a hash shuffle on
-the full row, which spreads the one snapshot that holds a large share of all payouts.
-The rows are then reduced to one per snapshot and payment date, map-side first, before
-they meet the snapshots: at that join even the hot snapshot has one row per date at most.
+count, max and min.  One shuffle by snapshot and payment date serves both steps before the
+join: exact repeats (a retried insert) meet and are removed, and the rows are reduced to
+one per snapshot and date.  It spreads the one snapshot that holds a large share of all
+payouts over its dates, and at the join even that snapshot has one row per date at most.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ def price_to_book(snapshots: DataFrame) -> DataFrame:
 
 def distinct_payouts(payouts: DataFrame) -> DataFrame:
     """Payout rows with a snapshot, exact repeats counted once."""
-    return payouts.where(F.col("snapshot_id").isNotNull()).dropDuplicates(PAYOUT_COLUMNS)
+    spread = payouts.where(F.col("snapshot_id").isNotNull()).repartition("snapshot_id", "paid_on")
+    return spread.dropDuplicates(PAYOUT_COLUMNS)
 
 
 def snapshot_payout_join(snapshots: DataFrame, payouts: DataFrame) -> DataFrame:
