@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from yieldlake.llm import text as T
 from yieldlake.llm.sampling import labelled
 
-#: The most labelled documents that a fit uses, and the most words it keeps.
-LABELLED_ROWS, KEPT_WORDS = 20_000, 50_000
+#: The most labelled documents that a fit uses; they also bound the words that it weighs.
+LABELLED_ROWS = 20_000
 PRIOR = 1.0
 #: Documents that a word must stand in, and its least log-odds, to weigh on its own.
 LEAST_DOCS, LEAST_ODDS = 3, 2.2
@@ -175,7 +175,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Mode
     share = (texts.get(1, 0) + 0.5) / (sum(texts.values()) + 1)
     odds = F.log((F.col("bad") + PRIOR * share) / (F.col("good") + PRIOR * (1 - share)) * ((1 - share) / share))
     firm = words.where(F.col("bad") >= LEAST_DOCS).withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
-    kept = sorted(((r.word % 2**64, r.odds) for r in firm.orderBy(F.desc("odds"), "word").limit(KEPT_WORDS).collect()))
+    kept = sorted(((r.word % 2**64, r.odds) for r in firm.collect()))
     model = Model(np.array([w for w, _ in kept], np.uint64), np.array([o for _, o in kept]), REST)
     scored = _best(sample.where("held").select(F.col("toxic").alias("doc_id"), "text"), model).collect()
     sample.unpersist()
