@@ -194,3 +194,20 @@ def test_stream_follows_a_listing_that_grows_after_its_run_was_stored(spark, scr
     assert sorted(SI.outcomes(spark, store).collect()) == sorted(expected.collect())
     for ours, theirs in zip(ST.read_store(spark, store), ST.read_store(spark, batch_store)):
         assert ours.count() == theirs.count()
+
+
+def test_a_flushed_run_is_read_again_only_when_more_pages_arrive(spark, scratch, monkeypatch):
+    landing, store = f"{scratch}/landing", I.empty_store(spark)
+    SI.process_batch(spark, captures(spark), 0, landing, store)  # one listed page is missing
+    assert SI.waiting_runs(spark, store) == {RUN}
+    assert SI.outcomes(spark, store).count() == 0
+    SI.flush(spark, landing, store)
+    assert sorted(r.outcome for r in SI.outcomes(spark, store).collect()) == ["error", "snapshot"]
+    with monkeypatch.context() as patched:
+        patched.setattr(SI, "ingest_runs", lambda *_: pytest.fail("nothing waits"))
+        SI.flush(spark, landing, store)
+    late = DETAIL.replace("Alfa Logística", "Yankee").replace("15/07/20", "14/07/20")
+    page = spark.createDataFrame([(RUN, "detail", f"{BASE}/yyyy11/", late)], schemas.CAPTURES)
+    SI.process_batch(spark, page, 1, landing, store)
+    assert SI.waiting_runs(spark, store) == set()
+    assert [r.outcome for r in SI.outcomes(spark, store).collect()] == ["snapshot", "snapshot"]

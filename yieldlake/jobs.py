@@ -73,6 +73,11 @@ def metrics_by_run(spark: SparkSession, root: str) -> DataFrame:
     return M.metrics_by_run(T.snapshots(spark, root), T.payouts(spark, root))
 
 
+def _written_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The metrics of every run, written once for jobs that read them several times."""
+    return ST.materialize(metrics_by_run(spark, root), "metrics")
+
+
 # Report tables ---------------------------------------------------------------------
 
 
@@ -344,7 +349,7 @@ def screen_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_turnover(spark: SparkSession, root: str) -> DataFrame:
-    return H.screen_turnover(metrics_by_run(spark, root))
+    return H.screen_turnover(_written_metrics(spark, root))
 
 
 def fund_total_return(spark: SparkSession, root: str) -> DataFrame:
@@ -526,7 +531,7 @@ def fund_cluster_profiles(spark: SparkSession, root: str, k: int = 4) -> DataFra
 
 def fund_cluster_moves(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     s = T.snapshots(spark, root)
-    return ML.fund_cluster_moves(M.metrics_by_run(s, T.payouts(spark, root)), s, k)
+    return ML.fund_cluster_moves(_written_metrics(spark, root), s, k)
 
 
 def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -539,4 +544,4 @@ def payout_forecast_accuracy(spark: SparkSession, root: str, holdout_months: int
 
 def screen_pass_model(spark: SparkSession, root: str) -> DataFrame:
     s = T.snapshots(spark, root)
-    return ML.screen_pass_model(M.metrics_by_run(s, T.payouts(spark, root)), M.latest_run(s))
+    return ML.screen_pass_model(_written_metrics(spark, root), M.latest_run(s))
