@@ -171,3 +171,10 @@ def test_run_reports_count_failures_and_listing_changes(spark):
         (RUNS[2], 1, 1, 2, 0.5, 1, 5, True),
         (RUNS[3], 0, 2, 2, 1.0, 0, 1, False),
     ]
+
+
+def test_payouts_of_a_run_leave_out_other_snapshots_between_its_ids(spark):
+    rows = [{"run_id": LATEST}, {"run_id": RUNS[0]}, {"run_id": LATEST}]
+    latest = M.latest_run(snapshots(spark, *rows))
+    shown = payouts(spark, (1, day(5), 1), (2, day(5), 2), (3, day(5), 3), (4, day(5), 4))
+    assert found(M.payouts_of_run(shown, latest), "snapshot_id") == [(1,), (3,)]

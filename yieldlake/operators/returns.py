@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from yieldlake.functions.numeric import percent2, ratio, snap
 from yieldlake.functions.text import run_date
 from yieldlake.operators.history import first_row_per_ticker, numbered_runs, passes_screen
-from yieldlake.operators.metrics import as_of_column, distinct_payouts, latest_run, latest_run_id, payout_stats, swings
+from yieldlake.operators.metrics import as_of_column, distinct_payouts, latest_run, latest_run_id, payout_stats, payouts_of_run, swings
 from yieldlake.operators.summaries import EXCLUDED_SECTORS, MAX_SWING, MIN_YIELD
 
 
@@ -87,7 +87,7 @@ def screen_reasons(
     """Every latest-run snapshot with all the reasons that keep it out of the payout screen."""
     run = latest_run_id(snapshots)
     latest = latest_run(snapshots, run)
-    stats = swings(payout_stats(latest, payouts, as_of_column(snapshots, as_of, run)))
+    stats = swings(payout_stats(latest, payouts_of_run(payouts, latest), as_of_column(snapshots, as_of, run)))
     priced = F.coalesce(F.col("price") != 0, F.lit(False))
     paid = F.coalesce(F.col("total") != 0, F.lit(False))
     limit = F.lit(str(max_swing)).cast("decimal(28,12)")
