@@ -156,6 +156,14 @@ def test_top_k_equals_a_full_sort(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_top_k_sends_no_blocks_whole_to_all_tasks(spark, scratch):
+    spark.range(300).selectExpr("id as vec_id", "array(id % 7, id % 5) as vector").write.parquet(f"{scratch}/vectors")
+    frame = spark.read.parquet(f"{scratch}/vectors")
+    found = topk.top(frame.where("vec_id % 50 = 0"), frame, block=16)
+    assert found.count() == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_longest_url_rule_decides(spark):
     rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "example.org", "/en/1"), urls.Rule("block", "example.org", "/en/")]
     cases = [

@@ -1,7 +1,7 @@
 """Exact top-k inner products by reading sorted lists, without random access.
 
 Candidates are dealt into blocks of a few thousand vectors, and so are queries; every
-pair of blocks is one unit of work.  Within a block each dimension is a sorted list, read
+pair of blocks is one unit of work, and a task of its own for most of them.  Within a block each dimension is a sorted list, read
 from the top for positive query weights and from the bottom for negative ones.  The values
 read so far, and the frontier of each list for the rest, bound every candidate's score from
 below and above.  Reading goes deeper until few candidates can still reach the k-th best
@@ -17,7 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 4096
+BLOCK = 8192
+
+#: Scores held at once, queries times vectors.
+SCORES = 2**22
 
 
 def best(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -65,11 +68,13 @@ def top(queries: DataFrame, vectors: DataFrame, k: int = 5, block: int = BLOCK)
     """
     kept = F.col("vec_id").isNotNull() & (F.size("vector") > 0)
     queries, vectors = queries.where(kept), vectors.where(kept)
-    counts = [max(-(-side.count() // size), 1) for side, size in ((queries, block // 4), (vectors, block))]
+    counts = [max(-(-side.count() // size), 1) for side, size in ((queries, 2 * block), (vectors, block))]
     dealt = lambda side, n, name: side.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(name))
     left = _blocks(dealt(queries, counts[0], "q"), "q", "v", F.lit(counts[1]), "query")
     right = _blocks(dealt(vectors, counts[1], "v"), "v", "q", F.lit(counts[0]), "vector")
-    pairs = left.join(right, ["q", "v"]).select("query_ids", "query_vectors", "vector_ids", "vector_vectors")
+    # Every block is repeated for each one it meets, so neither side may be sent whole to all tasks.
+    left, right = (side.repartition(counts[0] * counts[1], "q", "v") for side in (left, right))
+    pairs = left.join(right.hint("merge"), ["q", "v"]).select("query_ids", "query_vectors", "vector_ids", "vector_vectors")
 
     def matrix(lists: pa.ListScalar, width: int) -> np.ndarray:
         rows = lists.values
@@ -84,7 +89,9 @@ def top(queries: DataFrame, vectors: DataFrame, k: int = 5, block: int = BLOCK)
                 own, wanted, ids, given = (batch.column(c)[row] for c in range(4))
                 own, ids = own.values.to_numpy(), ids.values.to_numpy()
                 width = max(x.values.value_lengths().to_numpy().max() for x in (wanted, given))
-                found = list(best(matrix(wanted, width), own, matrix(given, width), ids, k))
+                queries, vectors, step = matrix(wanted, width), matrix(given, width), max(SCORES // len(ids), 1)
+                parts = (slice(start, start + step) for start in range(0, len(own), step))
+                found = [f for part in parts for f in best(queries[part], own[part], vectors, ids, k)]
                 columns = [np.repeat(own, [len(f[1]) for f in found]), ids[np.concatenate([f[1] for f in found])], np.concatenate([f[2] for f in found])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
