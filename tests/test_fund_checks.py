@@ -196,3 +196,9 @@ def test_stored_tables_keep_the_laws(spark, sf):
     assert table.selectExpr("sum(runs)").first()[0] == T.snapshots(spark, root).select("ticker", "run_id").distinct().count()
     assert jobs.payout_steps(spark, root).where("payments < 6 or level_before <= 0").count() == 0
     assert jobs.watchlist_value(spark, root).where("value < 0 or received < 0").count() == 0
+
+
+def test_only_snapshots_of_listed_funds_are_followed(spark):
+    stored = snapshots(spark, {"ticker": "AAAA11", "run_id": RUNS[0]}, {"ticker": "BBBB11", "run_id": RUNS[0]}, {"ticker": "AAAA11", "run_id": RUNS[1]})
+    typed = spark.createDataFrame([(" aaaa11",), ("AAAA11",), (None,), ("CCCC11",)], "ticker string")
+    assert found(portfolio.followed(stored, typed), "snapshot_id") == [(1,), (3,)]

@@ -12,6 +12,12 @@ from yieldlake.operators.summaries import normalize_ticker
 STAKE = 100.0
 
 
+def followed(snapshots: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """All snapshots of the funds on any list."""
+    typed = watchlist.select(normalize_ticker(F.col("ticker")).alias("typed")).distinct()
+    return snapshots.join(F.broadcast(typed), F.lower("ticker") == F.col("typed"), "left_semi")
+
+
 def purchases(watchlist: DataFrame, prices: DataFrame) -> DataFrame:
     """What each list holds: units bought for one stake at the first stored price from the day the fund was added."""
     entries = watchlist.where("list_name is not null and added_on is not null")
