@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -16,6 +17,7 @@ from tests.histories import RUNS, day, found, payouts, snapshots
 from yieldlake import jobs, schemas
 from yieldlake.operators import portfolio, prices, renames, repair, steps, versions
 from yieldlake.operators.history import payout_events
+from yieldlake.plans import validate
 from yieldlake.sources import tables as T
 from yieldlake.streaming import alarms
 
@@ -202,3 +204,11 @@ def test_only_snapshots_of_listed_funds_are_followed(spark):
     stored = snapshots(spark, {"ticker": "AAAA11", "run_id": RUNS[0]}, {"ticker": "BBBB11", "run_id": RUNS[0]}, {"ticker": "AAAA11", "run_id": RUNS[1]})
     typed = spark.createDataFrame([(" aaaa11",), ("AAAA11",), (None,), ("CCCC11",)], "ticker string")
     assert found(portfolio.followed(stored, typed), "snapshot_id") == [(1,), (3,)]
+
+
+def test_a_scan_reduces_payouts_to_snapshots_before_it_looks_up_runs(spark):
+    stored = snapshots(spark, {"run_id": RUNS[0]}, {"run_id": RUNS[1]}, {"run_id": RUNS[2]})
+    shown = payouts(spark, (1, day(1), 1), (1, day(2), 1), (2, day(1), 1), (9, day(1), 1))
+    scan = validate.history_scan(stored, shown, spark.createDataFrame([], schemas.ERRORS))
+    assert ("fund_payouts", 4, 2, RUNS[0], RUNS[1]) in found(scan)
+    assert re.search(r"Aggregate \[snapshot_id#\d+L?\]", scan._jdf.queryExecution().optimizedPlan().toString())
