@@ -145,6 +145,18 @@ def test_revisions_are_amounts_that_changed_between_runs(spark):
     assert got == [("A", day(1), 3, Decimal(1), Decimal(3), Decimal(1), Decimal(2))]
 
 
+def test_events_show_the_latest_amount_after_one_shuffle_by_fund(spark):
+    s = snapshots(spark, *[{"ticker": "A", "run_id": RUNS[i]} for i in (2, 0, 1, 1)], {"ticker": "B", "run_id": RUNS[0]})
+    rows = [(1, day(1), 2), (1, day(1), 3), (2, day(1), 9), (3, day(1), 1), (4, day(1), 1), (3, day(2), 4), (4, day(2), 5), (5, day(1), 7), (99, day(1), 1), (None, day(1), 1)]
+    events = H.payout_events(s, payouts(spark, *rows, *rows))
+    assert found(events) == [
+        ("A", day(1), Decimal(3), 10.0, RUNS[0], RUNS[2], 3),
+        ("A", day(2), Decimal(5), 10.0, RUNS[1], RUNS[1], 1),
+        ("B", day(1), Decimal(7), 10.0, RUNS[0], RUNS[0], 1),
+    ]
+    assert H.payout_events(s, payouts(spark, *rows))._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(ticker") == 1
+
+
 def test_run_reports_count_failures_and_listing_changes(spark):
     s = snapshots(
         spark,
