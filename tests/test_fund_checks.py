@@ -52,6 +52,12 @@ def test_a_table_unlike_two_others_of_its_fund_is_set_aside(spark):
     assert found(repair.set_aside(p, tables), "snapshot_id", "reason") == [(3, "foreign_table")] * 3 + [(99, "no_snapshot"), (None, "no_snapshot")]
 
 
+def test_payout_tables_are_judged_after_one_shuffle_by_fund(spark):
+    s = snapshots(spark, *[{"ticker": "A", "run_id": RUNS[i]} for i in range(3)])
+    plan = repair.payout_tables(s, payouts(spark, (1, day(1), 1)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(ticker") == 1
+
+
 def test_payments_meet_the_last_price_stored_by_their_day(spark):
     s = snapshots(
         spark,
