@@ -73,6 +73,18 @@ def test_alike_but_unlinked_texts_stay_apart(spark):
     assert found == {i: i % 400 if i < 800 else 7 for i in range(830)}
 
 
+def test_members_of_a_large_group_are_not_compared_in_every_tree(spark, monkeypatch):
+    """Made-up copies, each with one of 200 words changed: a few comparisons a copy are enough to join them all."""
+    written = []
+    save = near.materialize
+    monkeypatch.setattr(near, "materialize", lambda df, name: written.append((name, save(df, name))) or written[-1][1])
+    original = prose(200).split()
+    texts = [" ".join(f"new{i}" if k == i % 200 else word for k, word in enumerate(original)) for i in range(600)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.component_id for r in near.groups(frame).collect()} == {0}
+    assert sum(df.count() for name, df in written if name == "neighbours") < 10 * len(texts)
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_passages_equal_a_search_for_every_string(docs, rows, keep_first, crowd, monkeypatch):
