@@ -8,10 +8,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from yieldlake.llm import bpe, gru, jobs, lm, mixing, near, quality, repeats, simhash, topk, toxicity, urls
+from yieldlake.sources import store
 
 DOCS = "doc_id long, text string, source string, fingerprint string"
 rand = random.Random(5)
@@ -85,6 +88,25 @@ def test_members_of_a_large_group_are_not_compared_in_every_tree(spark, monkeypa
     assert sum(df.count() for name, df in written if name == "neighbours") < 10 * len(texts)
 
 
+def test_texts_to_be_compared_reach_python_a_few_megabytes_at_a_time(spark, docs, monkeypatch):
+    long = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("some words "), 5_000).alias("text"))
+
+    def largest() -> int:
+        sizes = long.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
+        return sizes.agg(F.max("size")).first()[0]
+
+    save, seen = near.materialize, {}
+
+    def noted(frame, name):
+        if name in ("signatures", "links"):
+            seen[name] = largest()
+        return save(frame, name)
+
+    monkeypatch.setattr(near, "materialize", noted)
+    near.groups(docs)
+    assert set(seen) == {"signatures", "links"} and max(seen.values()) < 2 * store.BATCH < largest()
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_passages_equal_a_search_for_every_string(docs, rows, keep_first, crowd, monkeypatch):

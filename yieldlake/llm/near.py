@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from yieldlake.llm import text as T
 from yieldlake.llm.graph import components
-from yieldlake.sources.store import materialize
+from yieldlake.sources.store import in_small_batches, materialize
 
 WORDS, PERCENT = 5, 75
 TREES, DEPTH = 32, 4
@@ -48,7 +48,7 @@ LOTS, BESIDE = ((0, 2), (2, 8), (8, TREES)), 3
 MOST_APART = 33
 SKETCH = ("bits_1", "bits_2")
 #: Bytes of text taken at once; hashing them takes about 20 times as much memory.
-SLICE = 1 << 20
+SLICE = 1 << 18
 SEEDS = np.random.default_rng(20).integers(1, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -174,7 +174,8 @@ def _met_by_rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(values.view(np.int64))], ["node", "root", "shingle"])
 
     own = texts.withColumnRenamed("doc_id", "node").join(members, "node").select("node", "root", "text")
-    held = materialize(own.mapInArrow(run, "node long, root long, shingle long"), "shingles")
+    with in_small_batches(texts.sparkSession):
+        held = materialize(own.mapInArrow(run, "node long, root long, shingle long"), "shingles")
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders"))
     ordered = held.join(counts, "shingle").groupBy("node", "root").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
     # Of n shingles a linked set holds 75% at least, and 6/7 if it is no smaller: one of the others, or the next, is shared.
@@ -199,10 +200,15 @@ def _regrouped(met: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(met.join(moves, "root", "left").select("node", F.coalesce("further", "root").alias("root")), "groups")
 
 
+def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs, which are written already, that are linked."""
+    with in_small_batches(docs.sparkSession):
+        return materialize(linked(pairs, _texts(docs, pairs)), "links")
+
+
 def _confirmed(likely: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs that are linked, written once."""
-    likely = materialize(likely, "likely")
-    return materialize(linked(likely, _texts(docs, likely)), "links")
+    return _compared(materialize(likely, "likely"), docs)
 
 
 def uncrowded(nodes: DataFrame, met: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
@@ -225,7 +231,8 @@ def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` (whether it is that one)."""
-    signed = materialize(signatures(docs), "signatures")
+    with in_small_batches(docs.sparkSession):
+        signed = materialize(signatures(docs), "signatures")
     sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy("kind")
     kinds = sets.agg(F.min("doc_id").alias("node"), F.min_by(F.struct("trees", *SKETCH), "doc_id").alias("signature"))
     nodes = materialize(kinds.select(F.col("node").alias("doc_id"), "signature.*"), "nodes")
@@ -233,7 +240,7 @@ def groups(docs: DataFrame) -> DataFrame:
     for first, end in LOTS:
         pairs = neighbours(nodes, met, first, end)
         pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti") if compared else pairs, "neighbours")
-        found = materialize(linked(pairs, _texts(docs, pairs)), "links")
+        found = _compared(pairs, docs)
         met = _regrouped(met or nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")), found)
         compared, links = (compared.unionByName(pairs), links.unionByName(found)) if compared else (pairs, found)
     joined = uncrowded(nodes, met, links, docs)
